@@ -69,18 +69,25 @@ def latest_pages(captures: DataFrame, products_only: bool = False) -> DataFrame:
     """The page to use per url: its latest usable capture.
 
     Latest means greatest fetched_at, ties broken by greatest capture_id;
-    late rows compete like any other. The choice is a partial aggregate, so a
-    url captured very often (a best seller) is reduced map-side and never
-    gathered into one task. Returns url plus the capture's columns.
+    late rows compete like any other. The winner per url is found on the
+    light columns with a partial aggregate, so a url captured very often (a
+    best seller) is reduced map-side and never gathered into one task; the
+    winning captures are then picked out of the table by capture_id (a
+    broadcast or an evenly spread join, chosen at run time). Returns url plus
+    the capture's columns.
     """
     rows = captures
     if products_only:
         rows = rows.filter(is_product_url(F.col("url")))
-    usable = flag_captures(rows).filter("usable")
-    best = usable.groupBy("url").agg(
-        F.max_by(F.struct(*_PAGE), F.struct("fetched_at", "capture_id")).alias("p")
+    flagged = flag_captures(rows.select("capture_id", "url", "fetched_at", "html", "http_status"))
+    winners = (
+        flagged.filter("usable")
+        .groupBy("url")
+        .agg(F.max(F.struct("fetched_at", "capture_id")).alias("w"))
+        .select(F.col("w.capture_id").alias("capture_id"))
     )
-    return best.select("url", *[F.col(f"p.{c}").alias(c) for c in _PAGE])
+    picked = rows.join(winners, "capture_id", "left_semi").dropDuplicates(["capture_id"])
+    return picked.select("url", *_PAGE)
 
 
 def latest_captures(captures: DataFrame) -> DataFrame:

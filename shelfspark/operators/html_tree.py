@@ -10,6 +10,7 @@ only; every field rule runs later as Spark column expressions.
 
 from __future__ import annotations
 
+from html import unescape
 from html.parser import HTMLParser
 
 from shelfspark.profile import Profile, Sel
@@ -27,6 +28,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # elements that stop the search for an element to close implicitly
 SCOPE = frozenset("html table td th caption marquee object template button applet".split())
 NO_TEXT = frozenset(("script", "style"))
+RCDATA = frozenset(("title", "textarea"))
 
 
 class Node:
@@ -65,8 +67,10 @@ class TreeBuilder(HTMLParser):
         self.root = Node("#root", {}, None, 0)
         self.stack = [self.root]
         self.elements: list[Node] = []
+        self.by_tag: dict[str, list[Node]] = {}
         self.title: Node | None = None
         self.stop_after_title = stop_after_title
+        self._rcdata = False
 
     # -- tree building -------------------------------------------------
     def _close_to(self, i: int) -> None:
@@ -118,10 +122,15 @@ class TreeBuilder(HTMLParser):
         node = Node(tag, amap, parent, len(self.elements) + 1)
         parent.children.append(node)
         self.elements.append(node)
+        self.by_tag.setdefault(tag, []).append(node)
         if tag == "title" and self.title is None:
             self.title = node
         if tag not in VOID:
             self.stack.append(node)
+        if tag in RCDATA:
+            # title and textarea hold text only: no tags inside, entities decoded
+            self.set_cdata_mode(tag)
+            self._rcdata = True
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -135,8 +144,21 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self._rcdata:
+            data = unescape(data)
         self.stack[-1].children.append(data)
 
+    def close(self):
+        super().close()
+        if self.cdata_elem is not None and self.rawdata:
+            # a raw-text element left open at the end of a cut-short page
+            self.handle_data(self.rawdata)
+            self.rawdata = ""
+
+    def clear_cdata_mode(self):
+        super().clear_cdata_mode()
+        self._rcdata = False
+
 
 def build(html: str, stop_after_title: bool = False) -> TreeBuilder:
     tb = TreeBuilder(stop_after_title)
@@ -194,11 +216,11 @@ def matches(node: Node, sel: Sel, scope: Node | None = None) -> bool:
     return True
 
 
-def select(nodes, sels, scope: Node | None = None) -> list[Node]:
+def _select(nodes, sels, scope: Node | None = None) -> list[Node]:
     return [n for n in nodes if any(matches(n, s, scope) for s in sels)]
 
 
-def select_first(nodes, sels, scope: Node | None = None) -> Node | None:
+def _select_first(nodes, sels, scope: Node | None = None) -> Node | None:
     for n in nodes:
         for s in sels:
             if matches(n, s, scope):
@@ -225,11 +247,29 @@ def _text(node: Node | None) -> str | None:
     return None if node is None else node.text()
 
 
+def _candidates(tb: TreeBuilder, sels) -> list[Node]:
+    """Elements that could match any of `sels`, in document order."""
+    tags = {s.tag for s in sels}
+    if None in tags:
+        return tb.elements
+    if len(tags) == 1:
+        return tb.by_tag.get(next(iter(tags)), [])
+    merged = [n for t in tags for n in tb.by_tag.get(t, [])]
+    merged.sort(key=lambda n: n.idx)
+    return merged
+
+
 def read_slots(html: str, profile: Profile) -> dict:
     """Raw values of every slot of one page, as one nested record."""
     tb = build(html)
     els = tb.elements
 
+    def select(nodes, sels, scope=None):
+        return _select(_candidates(tb, sels) if nodes is els else nodes, sels, scope)
+
+    def select_first(nodes, sels, scope=None):
+        return _select_first(_candidates(tb, sels) if nodes is els else nodes, sels, scope)
+
     cards = []
     for card in select(els, profile.cards):
         link = select_first(descendants(card), profile.card_link, scope=card)
@@ -250,7 +290,7 @@ def read_slots(html: str, profile: Profile) -> dict:
     title = select_first(els, profile.title)
     return {
         "title": _text(title),
-        "links": [n.attrs["href"] for n in els if n.tag == "a" and "href" in n.attrs],
+        "links": [n.attrs["href"] for n in tb.by_tag.get("a", []) if "href" in n.attrs],
         "cat_links": [n.attrs.get("href") for n in select(els, profile.category_links)],
         "next_href": _attr(select_first(els, profile.next_page), "href"),
         "has_next": select_first(els, profile.next_page) is not None,
