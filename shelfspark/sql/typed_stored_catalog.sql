@@ -26,7 +26,7 @@ v AS (
   SELECT *,
     CASE WHEN regexp_full_match(split_part(volume_m3, ' ', 1), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
          THEN CAST(split_part(volume_m3, ' ', 1) AS DOUBLE) END AS volume_num,
-    list_filter(list_transform(string_split(all_images, ', '), x -> regexp_replace(x, '^\s+|\s+$', '', 'g')), x -> x <> '') AS image_list
+    list_filter(list_transform(string_split(all_images, ', '), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')), lambda x: x <> '') AS image_list
   FROM s
 )
 SELECT
