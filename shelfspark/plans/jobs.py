@@ -25,6 +25,7 @@ from shelfspark.operators import specs as SP
 from shelfspark.operators.extract import extract_elements
 from shelfspark.plans import ordering as O
 from shelfspark.plans.records import page_details
+from shelfspark.plans.records import product_records as records_of
 from shelfspark.plans.shop import Shop
 from shelfspark.session import work_path
 
@@ -382,12 +383,15 @@ def enrich_listing(spark, folder):
 
 
 def upsert_products(spark, folder):
-    """Apply one update per usable capture to the stored catalogue."""
-    from shelfspark.plans.records import product_records as records_of
+    """Apply the product pages' updates to the stored catalogue by url.
 
+    Every usable capture is an update; the latest one per url wins. The
+    winner is decided by (fetched_at, capture_id), known before parsing, so
+    only the winning capture of each url is parsed.
+    """
     shop = _shop(spark, folder)
-    caps = C.usable_captures(shop.captures()).select("url", "capture_id", "fetched_at", "store_region", "html")
-    updates = records_of(extract_elements(caps), shop.supplier, shop.region, keep=("capture_id", "fetched_at"))
+    latest = shop.latest(products_only=True).select("url", "capture_id", "fetched_at", "store_region", "html")
+    updates = records_of(extract_elements(latest), shop.supplier, shop.region, keep=("capture_id", "fetched_at"))
     result = K.upsert_products(shop.catalog(), updates)
     out = work_path(spark, "catalog")
     result.write.parquet(out)
@@ -448,13 +452,13 @@ def catalog_diff(spark, folder):
 
 
 def migrate_legacy_catalog(spark, folder):
-    """Bring the legacy dump to the current layout in a fresh catalogue table."""
+    """Create the catalogue table if absent, then bring the legacy dump to its layout."""
     from shelfspark.sources.sinks import create_catalog, migrate_catalog
 
     shop = _shop(spark, folder)
-    target = work_path(spark, "catalog-table")
-    create_catalog(spark, target)
-    return migrate_catalog(spark, shop.legacy(), target)
+    base = work_path(spark, "catalog-table")
+    create_catalog(spark, f"{base}/table")
+    return migrate_catalog(spark, shop.legacy(), f"{base}/snapshot")
 
 
 def export_csv(spark, folder):
