@@ -30,8 +30,12 @@ def clean_text(col: Column) -> Column:
 
 
 def is_blank(col: Column) -> Column:
-    """True for null, empty or white-space-only text."""
-    return col.isNull() | (strip_ws(col) == "")
+    """True for null, empty or white-space-only text.
+
+    Searches for the first non-space character, so a long page costs no more
+    than its leading white space.
+    """
+    return col.isNull() | ~col.rlike(r"(?U)\S")
 
 
 def last_path_segment(url: Column) -> Column:

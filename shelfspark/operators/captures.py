@@ -65,7 +65,13 @@ def ingest_captures(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
 _PAGE = ["capture_id", "fetched_at", "store_region", "http_status", "html"]
 
 
-def latest_pages(captures: DataFrame, products_only: bool = False) -> DataFrame:
+def capture_flags(captures: DataFrame) -> DataFrame:
+    """Light per-capture flags (no html): capture_id, url, fetched_at, usable, reason, blocked."""
+    flagged = flag_captures(captures.select("capture_id", "url", "fetched_at", "html", "http_status"))
+    return flagged.select("capture_id", "url", "fetched_at", "usable", "reason", "blocked")
+
+
+def latest_pages(captures: DataFrame, products_only: bool = False, flags: DataFrame | None = None) -> DataFrame:
     """The page to use per url: its latest usable capture.
 
     Latest means greatest fetched_at, ties broken by greatest capture_id;
@@ -73,13 +79,14 @@ def latest_pages(captures: DataFrame, products_only: bool = False) -> DataFrame:
     light columns with a partial aggregate, so a url captured very often (a
     best seller) is reduced map-side and never gathered into one task; the
     winning captures are then picked out of the table by capture_id (a
-    broadcast or an evenly spread join, chosen at run time). Returns url plus
-    the capture's columns.
+    broadcast or an evenly spread join, chosen at run time). `flags` may
+    pass precomputed capture_flags. Returns url plus the capture's columns.
     """
     rows = captures
+    flagged = flags if flags is not None else capture_flags(captures)
     if products_only:
         rows = rows.filter(is_product_url(F.col("url")))
-    flagged = flag_captures(rows.select("capture_id", "url", "fetched_at", "html", "http_status"))
+        flagged = flagged.filter(is_product_url(F.col("url")))
     winners = (
         flagged.filter("usable")
         .groupBy("url")

@@ -59,7 +59,21 @@ class Shop:
 
     # -- inputs ---------------------------------------------------------
     def captures(self) -> DataFrame:
-        return src.scan_pages(self.spark, self.captures_path)
+        """Captured pages, spread over the cluster when the files are few.
+
+        Reading titles and parsing pages is CPU-bound Python; when the input
+        has fewer splits than the cluster has cores (a handful of small
+        files), its rows are spread round-robin first. Large inputs already
+        have enough splits and are read as they are.
+        """
+        def build():
+            df = src.scan_pages(self.spark, self.captures_path)
+            cores = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < cores:
+                df = df.repartition(cores)
+            return df
+
+        return self._once("captures", build)
 
     def seeds(self) -> DataFrame:
         return src.read_seeds(self.spark, self.seeds_path)
@@ -75,13 +89,16 @@ class Shop:
         return K.typed_stored_catalog(self.stored())
 
     # -- pages ----------------------------------------------------------
+    def flags(self) -> DataFrame:
+        """Per-capture usable flags without html, computed once per run."""
+        return self._once("flags", lambda: materialize(C.capture_flags(self.captures()), "flags"))
+
     def latest(self, products_only: bool = False) -> DataFrame:
-        return C.latest_pages(self.captures(), products_only)
+        return C.latest_pages(self.captures(), products_only, self.flags())
 
     def usable_urls(self) -> DataFrame:
         """Urls with at least one usable capture."""
-        flagged = C.flag_captures(self.captures().select("url", "html", "http_status"))
-        return flagged.filter("usable").select("url").distinct()
+        return self.flags().filter("usable").select("url").distinct()
 
     def product_pages(self, urls: DataFrame | None = None) -> DataFrame:
         """Parsed latest pages of product urls (optionally only `urls`)."""
