@@ -66,9 +66,10 @@ _PAGE = ["capture_id", "fetched_at", "store_region", "http_status", "html"]
 
 
 def capture_flags(captures: DataFrame) -> DataFrame:
-    """Light per-capture flags (no html): capture_id, url, fetched_at, usable, reason, blocked."""
-    flagged = flag_captures(captures.select("capture_id", "url", "fetched_at", "html", "http_status"))
-    return flagged.select("capture_id", "url", "fetched_at", "usable", "reason", "blocked")
+    """Light per-capture flags (no html): capture_id, url, fetched_at, store_region,
+    usable, reason and blocked."""
+    flagged = flag_captures(captures.select("capture_id", "url", "fetched_at", "store_region", "html", "http_status"))
+    return flagged.select("capture_id", "url", "fetched_at", "store_region", "usable", "reason", "blocked")
 
 
 def latest_pages(captures: DataFrame, products_only: bool = False, flags: DataFrame | None = None) -> DataFrame:
@@ -97,12 +98,12 @@ def latest_pages(captures: DataFrame, products_only: bool = False, flags: DataFr
     return picked.select("url", *_PAGE)
 
 
-def latest_captures(captures: DataFrame) -> DataFrame:
+def latest_captures(captures: DataFrame, flags: DataFrame | None = None) -> DataFrame:
     """Latest usable capture per url, with counts of all and usable captures."""
-    pages = latest_pages(captures)
+    flags = flags if flags is not None else capture_flags(captures)
+    pages = latest_pages(captures, flags=flags)
     counts = (
-        flag_captures(captures.select("capture_id", "url", "html", "http_status"))
-        .select("url", "capture_id", "usable")
+        flags.select("url", "capture_id", "usable")
         .dropDuplicates(["url", "capture_id"])
         .groupBy("url")
         .agg(F.count("*").alias("captures"), F.count_if("usable").alias("usable"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfspark import schema as S
 from shelfspark.functions import measures as M
-from shelfspark.functions.text import is_blank, strip_ws
+from shelfspark.functions.text import strip_ws
 from shelfspark.functions.urls import is_product_url
 from shelfspark.operators import captures as C
 from shelfspark.operators import catalog as K
@@ -60,7 +60,8 @@ def ingest_captures(spark, folder):
 
 
 def latest_captures(spark, folder):
-    return C.latest_captures(_shop(spark, folder).captures())
+    shop = _shop(spark, folder)
+    return C.latest_captures(shop.captures(), shop.flags())
 
 
 def extract_elements_job(spark, folder):
@@ -168,7 +169,7 @@ def pagination_cycles(spark, folder):
 
 def orphan_product_pages(spark, folder):
     shop = _shop(spark, folder)
-    flagged = C.flag_captures(shop.captures().filter(is_product_url(F.col("url"))).select("capture_id", "url", "html", "http_status"))
+    flagged = shop.flags().filter(is_product_url(F.col("url")))
     per_url = flagged.select("url", "capture_id", "usable").dropDuplicates(["capture_id"]).groupBy("url").agg(
         F.count("*").alias("captures"), F.count_if("usable").alias("n_usable")
     ).filter(F.col("n_usable") > 0)
@@ -402,7 +403,7 @@ def stale_catalog_entries(spark, folder):
     shop = _shop(spark, folder)
     stored = shop.stored().filter(F.col("url").isNotNull()).select("url", "id")
     usable = shop.usable_urls()
-    stats = shop.captures().select("url", "capture_id", "fetched_at").dropDuplicates(["capture_id"]).groupBy("url").agg(
+    stats = shop.flags().select("url", "capture_id", "fetched_at").dropDuplicates(["capture_id"]).groupBy("url").agg(
         F.count("*").alias("captures"), F.max("fetched_at").alias("last_fetched_at")
     )
     return stored.join(usable, "url", "left_anti").join(stats, "url", "left").select(
@@ -612,12 +613,12 @@ def sku_mismatch(spark, folder):
 
 
 def blocked_capture_rate(spark, folder):
-    caps = _shop(spark, folder).captures().select("capture_id", "fetched_at", "store_region", "html", "http_status")
-    flagged = C.flag_captures(caps).select(
+    flags = _shop(spark, folder).flags()
+    rows = flags.select(
         "capture_id", F.to_date("fetched_at").alias("day"), "store_region", "blocked",
-        is_blank(F.col("html")).alias("empty"),
+        (F.col("reason") == "empty").alias("empty"),
     ).dropDuplicates(["capture_id"])
-    return flagged.groupBy("day", "store_region").agg(
+    return rows.groupBy("day", "store_region").agg(
         F.count("*").alias("captures"), F.count_if("blocked").alias("blocked"), F.count_if("empty").alias("empty")
     ).withColumn("blocked_share", F.col("blocked") / F.col("captures"))
 
@@ -662,8 +663,7 @@ def approx_price_quantiles(spark, folder):
 
 
 def approx_distinct_urls_by_region(spark, folder):
-    caps = _shop(spark, folder).captures().select("url", "store_region", "html", "http_status")
-    usable = C.flag_captures(caps).filter("usable")
+    usable = _shop(spark, folder).flags().filter("usable")
     return usable.groupBy("store_region").agg(F.approx_count_distinct("url", 0.01).alias("urls"))
 
 

@@ -34,14 +34,20 @@ def value_changes(df: DataFrame, key: str, order: list[str], value: str, bucket:
     return kept.drop("_b", "_lag", "_rn", "_carry")
 
 
-def prior_running_max(df: DataFrame, order: str, value: str, buckets: int = 64) -> DataFrame:
+ROWS_PER_BUCKET = 1_000_000
+
+
+def prior_running_max(df: DataFrame, order: str, value: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add `prior_max`: greatest `value` among rows with a smaller `order`.
 
-    Rows are cut into `buckets` ranges of `order`; a window inside each range
-    gives the running maximum there, and a prefix maximum over the (few)
-    range maxima carries it across ranges. No single task sees all rows.
+    Rows are cut into equal-width ranges of `order`, about `rows_per_bucket`
+    rows each, so the number of ranges grows with the data. A window inside
+    each range gives the running maximum there, and a prefix maximum over
+    the range maxima (one row per range, broadcast) carries it across
+    ranges. No single task sees all rows.
     """
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    lo, hi, n = df.agg(F.min(order), F.max(order), F.count("*")).first()
+    buckets = max(1, -(-n // rows_per_bucket)) if n else 1
     if lo is None:
         return df.withColumn("prior_max", F.lit(None).cast(df.schema[value].dataType))
     width = max((hi - lo) / buckets, 1)
