@@ -170,3 +170,17 @@ def evolve_schema(df: DataFrame, target=S.STORED) -> DataFrame:
             for f in target.fields
         ]
     )
+
+
+def evolve_table(spark, table: str, target=S.STORED) -> list[str]:
+    """Add the layout's missing columns to a catalogue table; safe to repeat.
+
+    Only columns the table lacks are added (adding an existing one fails),
+    as nullable columns of the layout's type. Returns the added names.
+    """
+    have = {c.lower() for c in spark.table(table).columns}
+    missing = [f for f in target.fields if f.name.lower() not in have]
+    if missing:
+        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in missing)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
+    return [f.name for f in missing]

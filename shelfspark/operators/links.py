@@ -157,3 +157,34 @@ def page_nodes(pages: DataFrame) -> DataFrame:
 
 def classify_pages(pages: DataFrame) -> DataFrame:
     return page_nodes(pages).select("url", "kind")
+
+
+def union_listings(chains: DataFrame, walk: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every product sighting on the walked chains, duplicates kept.
+
+    chains: (head_url, url, page_no); walk: (url, path); nodes: (url, stubs).
+    A listing page shared by two chains gives its stubs once per head.
+    """
+    paths = walk.select(F.col("url").alias("head_url"), "path")
+    stubs = nodes.select(F.col("url").alias("listing_url"), "stubs")
+    rows = (
+        chains.join(paths, "head_url")
+        .join(stubs, F.col("url") == F.col("listing_url"))
+        .select("head_url", "path", "page_no", "listing_url", F.explode("stubs").alias("s"))
+    )
+    return rows.select(
+        "head_url", "path", "page_no", "listing_url",
+        F.col("s.pos").cast("int").alias("pos"), "s.url", "s.name", "s.sku",
+    )
+
+
+def first_seen_products(sightings: DataFrame) -> DataFrame:
+    """One row per product url: its first sighting in walk order.
+
+    Order: the head's walk path (element-wise, shorter prefix first), then
+    page_no, then pos. A partial `min` per url keeps a product listed in
+    many categories from gathering all its sightings in one task.
+    """
+    order = F.struct("path", "page_no", "pos", "listing_url", "head_url", "name", "sku")
+    first = sightings.groupBy("url").agg(F.min(order).alias("f"))
+    return first.select("url", "f.name", "f.sku", "f.listing_url", "f.head_url", "f.path", "f.page_no", "f.pos")

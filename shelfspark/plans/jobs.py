@@ -151,7 +151,10 @@ def run_counts(spark, folder):
     from pyspark.sql import Window
 
     w = Window.partitionBy("head_url").orderBy("page_no").rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn("running_total", F.sum("products").over(w).cast("long"))
+    out = rows.withColumn("running_total", F.sum("products").over(w).cast("long"))
+    totals = shop.sightings().agg(F.count("*").alias("stubs")).first()
+    log.info("collected %d product stubs on %d listing chains", totals.stubs, shop.chains().select("head_url").distinct().count())
+    return out
 
 
 def pagination_cycles(spark, folder):

@@ -156,33 +156,15 @@ class Shop:
 
     def sightings(self) -> DataFrame:
         """union_listings: every product sighting on the walked chains."""
-        def build():
-            paths = self.walk().select(F.col("url").alias("head_url"), "path")
-            stubs = self.site_nodes().select(F.col("url").alias("listing_url"), "stubs")
-            rows = (
-                self.chains()
-                .join(paths, "head_url")
-                .join(stubs, F.col("url") == F.col("listing_url"))
-                .select("head_url", "path", "page_no", "listing_url", F.explode("stubs").alias("s"))
-            )
-            return rows.select(
-                "head_url", "path", "page_no", "listing_url",
-                F.col("s.pos").cast("int").alias("pos"), "s.url", "s.name", "s.sku",
-            )
-
-        return self._once("sightings", build)
+        return self._once(
+            "sightings", lambda: L.union_listings(self.chains(), self.walk(), self.site_nodes())
+        )
 
     def listings(self) -> DataFrame:
         """crawl_listings: first sighting per product url in walk order."""
-        def build():
-            order = F.struct("path", "page_no", "pos", "listing_url", "head_url", "name", "sku")
-            first = self.sightings().groupBy("url").agg(F.min(order).alias("f"))
-            out = first.select(
-                "url", "f.name", "f.sku", "f.listing_url", "f.head_url", "f.path", "f.page_no", "f.pos"
-            )
-            return materialize(out, "listings")
-
-        return self._once("listings", build)
+        return self._once(
+            "listings", lambda: materialize(L.first_seen_products(self.sightings()), "listings")
+        )
 
     # -- products -------------------------------------------------------
     def records(self, urls: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -55,3 +55,19 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 def read_legacy(spark: SparkSession, path: str) -> DataFrame:
     """An older dump of the product table, before columns were added."""
     return read_declared(spark, path, S.LEGACY)
+
+
+def scan_html_files(spark: SparkSession, path: str, base_url: str | None = None) -> DataFrame:
+    """Saved HTML files as pages: (url, html), decoded as UTF-8.
+
+    The url is the file path below `path` appended to `base_url` when given,
+    else the file's own path.
+    """
+    from pyspark.sql import functions as F
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    html = F.decode(F.col("content"), "UTF-8")
+    url = F.col("path")
+    if base_url:
+        url = F.concat(F.lit(base_url.rstrip("/")), F.regexp_replace(F.col("path"), r"^.*?" + path.rstrip("/").split("/")[-1], ""))
+    return files.select(url.alias("url"), html.alias("html"))
