@@ -676,3 +676,28 @@ def spec_key_heavy_hitters(spark, folder, k: int = 20):
     )
     counts = rows.groupBy(F.col("r.key").alias("key")).agg(F.count("*").alias("est_rows"))
     return counts.orderBy(F.col("est_rows").desc(), "key").limit(k)
+
+
+def renamed_products(spark, folder):
+    """Product urls superseded by a newer url with the same SKU.
+
+    A renamed product page is captured under a second url that carries the
+    same SKU. Per SKU, the current url is the one whose page was fetched
+    last; every other url of that SKU is reported once, with the current url
+    and whether the stale url is still stored in the catalogue. One row per
+    stale url (never all pairs), and the current url per SKU comes from a
+    partial aggregate, so a SKU on many urls stays spread out.
+    """
+    shop = _shop(spark, folder)
+    recs = shop.records(keep=("fetched_at",)).filter(F.col("sku").isNotNull()).select("url", "sku", "fetched_at")
+    current = recs.groupBy("sku").agg(
+        F.max_by("url", F.struct("fetched_at", "url")).alias("current_url"),
+        F.max("fetched_at").alias("current_fetched_at"),
+        F.count("*").alias("urls"),
+    ).filter(F.col("urls") >= 2)
+    stored = K.stored_urls(shop.stored()).distinct().withColumn("stored", F.lit(True))
+    stale = recs.join(current, "sku").filter(F.col("url") != F.col("current_url"))
+    return stale.join(stored, "url", "left").select(
+        "url", "sku", F.col("fetched_at").alias("last_fetched_at"), "current_url", "current_fetched_at",
+        F.coalesce("stored", F.lit(False)).alias("stored"),
+    )

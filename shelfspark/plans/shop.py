@@ -102,7 +102,7 @@ class Shop:
 
     def product_pages(self, urls: DataFrame | None = None) -> DataFrame:
         """Parsed latest pages of product urls (optionally only `urls`)."""
-        pages = self.latest(products_only=True).select("url", "capture_id", "store_region", "html")
+        pages = self.latest(products_only=True).select("url", "capture_id", "fetched_at", "store_region", "html")
         if urls is not None:
             pages = pages.join(urls.select("url").distinct(), "url", "left_semi")
         return extract_elements(pages)
