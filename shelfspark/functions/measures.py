@@ -44,16 +44,19 @@ def _readable(prepared: Column) -> Column:
     return ~prepared.contains("/") & ~prepared.contains(" per ") & prepared.rlike(MEASURE_PATTERN)
 
 
+def unit_of_prepared(p: Column) -> Column:
+    """Unit token of prepared text: '' when it has none, null when unreadable."""
+    return F.when(_readable(p), F.regexp_extract(p, MEASURE_PATTERN, 2))
+
+
 def measure_unit(value: Column) -> Column:
     """The unit token of a measure: '' when it has none, null when unreadable."""
-    p = prepare(value)
-    return F.when(_readable(p), F.regexp_extract(p, MEASURE_PATTERN, 2))
+    return unit_of_prepared(prepare(value))
 
 
-def normalize(value: Column, kind: str) -> Column:
-    """Value in metres ('length'), cubic metres ('volume') or square metres ('area')."""
+def convert_prepared(p: Column, kind: str) -> Column:
+    """Value of prepared text (see prepare) in the target unit of `kind`."""
     factors = UNITS[kind]
-    p = prepare(value)
     number = F.regexp_extract(p, MEASURE_PATTERN, 1).try_cast("double")
     unit = F.regexp_extract(p, MEASURE_PATTERN, 2)
     lookup = F.create_map(*[x for k, v in factors.items() for x in (F.lit(k), F.lit(v))])
@@ -61,6 +64,11 @@ def normalize(value: Column, kind: str) -> Column:
     return F.when(_readable(p), number * factor)
 
 
+def normalize(value: Column, kind: str) -> Column:
+    """Value in metres ('length'), cubic metres ('volume') or square metres ('area')."""
+    return convert_prepared(prepare(value), kind)
+
+
 def normalize_length(value: Column) -> Column:
     return normalize(value, "length")
 

@@ -16,8 +16,12 @@ def strip_ws(col: Column) -> Column:
 
 
 def collapse_ws(col: Column) -> Column:
-    """Collapse runs of Unicode white space to one space and trim."""
-    return strip_ws(F.regexp_replace(col, _WS, " "))
+    """Collapse runs of Unicode white space to one space and trim.
+
+    After the collapse the only white space left at either end is a single
+    plain space, so a plain trim finishes the job.
+    """
+    return F.trim(F.regexp_replace(col, _WS, " "))
 
 
 def blank_to_null(col: Column) -> Column:

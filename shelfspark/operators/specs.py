@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfspark.functions.measures import normalize_area, normalize_length, normalize_volume
+from shelfspark.functions.measures import convert_prepared, prepare
 from shelfspark.functions.text import collapse_ws
 
 # Ordered key rules: the first rule whose key test matches takes the row.
@@ -94,7 +94,25 @@ def classified_rows(specs: Column) -> Column:
     )
 
 
+MEASURED = DIMENSIONS + ("volume", "coverage")
+
+
 def with_measures(classified: Column) -> Column:
+    """Add metres, cubic_metres and square_metres to classified rows.
+
+    The value text is prepared once per measured row, then converted.
+    """
+    prepared = F.transform(
+        classified,
+        lambda r: F.struct(
+            r["pos"].alias("pos"),
+            r["key"].alias("key"),
+            r["value"].alias("value"),
+            r["attribute"].alias("attribute"),
+            F.when(r["attribute"].isin(*MEASURED), prepare(r["value"])).alias("prep"),
+        ),
+    )
+
     def conv(r):
         a = r["attribute"]
         return F.struct(
@@ -102,12 +120,12 @@ def with_measures(classified: Column) -> Column:
             r["key"].alias("key"),
             r["value"].alias("value"),
             a.alias("attribute"),
-            F.when(a.isin(*DIMENSIONS), normalize_length(r["value"])).alias("metres"),
-            F.when(a == "volume", normalize_volume(r["value"])).alias("cubic_metres"),
-            F.when(a == "coverage", normalize_area(r["value"])).alias("square_metres"),
+            F.when(a.isin(*DIMENSIONS), convert_prepared(r["prep"], "length")).alias("metres"),
+            F.when(a == "volume", convert_prepared(r["prep"], "volume")).alias("cubic_metres"),
+            F.when(a == "coverage", convert_prepared(r["prep"], "area")).alias("square_metres"),
         )
 
-    return F.transform(classified, conv)
+    return F.transform(prepared, conv)
 
 
 def _last(arr: Column) -> Column:

@@ -395,8 +395,11 @@ def upsert_products(spark, folder):
     """
     shop = _shop(spark, folder)
     latest = shop.latest(products_only=True).select("url", "capture_id", "fetched_at", "store_region", "html")
-    updates = records_of(extract_elements(latest), shop.supplier, shop.region, keep=("capture_id", "fetched_at"))
-    result = K.upsert_products(shop.catalog(), updates)
+    updates = records_of(extract_elements(latest), shop.supplier, shop.region)
+    # the updates are already reduced to the winner per url, so applying
+    # them is a whole-row replacement by url (see K.upsert_products for the
+    # general case of several updates per url)
+    result = K.replace_rows(shop.catalog(), updates)
     out = work_path(spark, "catalog")
     result.write.parquet(out)
     return spark.read.parquet(out)
