@@ -22,7 +22,7 @@ def _remove_dot_segments(path: Column, rounds: int = 4) -> Column:
     out = F.regexp_replace(out, r"/\.$", "/")
     for _ in range(rounds):
         out = F.regexp_replace(out, r"/(?!\.\./)[^/?#]+/\.\.(/|$)", "/")
-    return out
+    return F.when(path.contains("/."), out).otherwise(path)
 
 
 def usable_href(href: Column) -> Column:
@@ -31,30 +31,46 @@ def usable_href(href: Column) -> Column:
     return href.isNotNull() & (t != "") & ~F.lower(t).startswith("javascript:")
 
 
-def resolve(base: Column, href: Column) -> Column:
-    """Absolute url of `href` as found on the page at `base`.
+def url_parts(base: Column) -> Column:
+    """Pieces of a page url that relative links resolve against.
 
-    Returns null for hrefs that lead nowhere (see usable_href).
+    Computing them once per page (as a column) keeps them out of the
+    per-link work when many links of a page are resolved.
     """
-    h = strip_ws(href)
-    scheme = F.regexp_extract(base, _SCHEME, 1)
     origin = F.regexp_extract(base, _ORIGIN, 1)
     no_query = F.regexp_extract(base, r"^([^?#]*)", 1)
-    no_fragment = F.regexp_extract(base, r"^([^#]*)", 1)
     directory = F.when(no_query == origin, F.concat(origin, F.lit("/"))).otherwise(
         F.regexp_extract(no_query, r"^(.*/)", 1)
     )
-    resolved = (
+    return F.struct(
+        F.regexp_extract(base, _SCHEME, 1).alias("scheme"),
+        origin.alias("origin"),
+        no_query.alias("no_query"),
+        F.regexp_extract(base, r"^([^#]*)", 1).alias("no_fragment"),
+        F.substring(directory, F.length(origin) + 1, 1 << 30).alias("dir_path"),
+    )
+
+
+def resolve_stripped(parts: Column, h: Column) -> Column:
+    """Resolve an href already trimmed of white space against url_parts."""
+    return (
         F.when(h.rlike(_SCHEME), h)
-        .when(h.startswith("//"), F.concat(scheme, F.lit(":"), h))
-        .when(h.startswith("/"), F.concat(origin, _remove_dot_segments(h)))
-        .when(h.startswith("?"), F.concat(no_query, h))
-        .when(h.startswith("#"), F.concat(no_fragment, h))
-        .otherwise(
-            F.concat(origin, _remove_dot_segments(F.concat(F.substring(directory, F.length(origin) + 1, 1 << 30), h)))
-        )
+        .when(h.startswith("//"), F.concat(parts["scheme"], F.lit(":"), h))
+        .when(h.startswith("/"), F.concat(parts["origin"], _remove_dot_segments(h)))
+        .when(h.startswith("?"), F.concat(parts["no_query"], h))
+        .when(h.startswith("#"), F.concat(parts["no_fragment"], h))
+        .otherwise(F.concat(parts["origin"], _remove_dot_segments(F.concat(parts["dir_path"], h))))
     )
-    return F.when(usable_href(href), resolved)
+
+
+def resolve(base: Column, href: Column, parts: Column | None = None) -> Column:
+    """Absolute url of `href` as found on the page at `base`.
+
+    Returns null for hrefs that lead nowhere (see usable_href). Pass `parts`
+    (url_parts of base, as a column) when resolving many links of a page.
+    """
+    p = parts if parts is not None else url_parts(base)
+    return F.when(usable_href(href), resolve_stripped(p, strip_ws(href)))
 
 
 def url_path(url: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import blank_to_null, clean_text, last_path_segment, strip_ws
-from shelfspark.functions.urls import resolve
+from shelfspark.functions.urls import resolve_stripped, url_parts
 from shelfspark.schema import PRICE
 
 DEFAULT_SUPPLIER = "Toolyard"
@@ -57,17 +57,25 @@ def product_quantity(slots: Column) -> Column:
     return F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast("int"))
 
 
-def product_images(url: Column, slots: Column) -> Column:
-    """Gallery image urls: resolved, query cut, size suffixes removed, deduplicated."""
+def product_images(url: Column, slots: Column, parts: Column | None = None) -> Column:
+    """Gallery image urls: resolved, query cut, size suffixes removed, deduplicated.
 
-    def clean(img):
-        src = F.when(strip_ws(img["src"]) != "", img["src"]).otherwise(img["data_src"])
-        u = F.substring_index(resolve(url, src), "?", 1)
+    `parts` may pass url_parts(url) computed once for the page.
+    """
+    p = parts if parts is not None else url_parts(url)
+    picked = F.transform(
+        slots["images"],
+        lambda img: strip_ws(F.when(strip_ws(img["src"]) != "", img["src"]).otherwise(img["data_src"])),
+    )
+
+    def clean(h):
+        usable = (h != "") & ~F.lower(h).startswith("javascript:")
+        u = F.substring_index(F.when(usable, resolve_stripped(p, h)), "?", 1)
         u = F.regexp_replace(u, r",+$", "")
         return F.regexp_replace(u, "_small|_medium|_thumbnail", "")
 
     cleaned = F.filter(
-        F.transform(slots["images"], clean),
+        F.transform(picked, clean),
         lambda u: u.isNotNull() & (u != "") & ~F.lower(u).contains("placeholder"),
     )
     distinct = F.array_distinct(cleaned)

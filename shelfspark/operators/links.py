@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import clean_text, last_path_segment
-from shelfspark.functions.urls import resolve, usable_href
+from shelfspark.functions.urls import resolve, url_parts, usable_href
 
 
 def resolve_links(pages: DataFrame) -> DataFrame:
@@ -26,14 +26,16 @@ def resolve_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_edges(url: Column, slots: Column) -> Column:
+def page_edges(url: Column, slots: Column, parts: Column | None = None) -> Column:
     """array<struct<dst, pos>>: distinct category targets of a page, least pos each.
 
     Targets must contain 'cat', must not contain '/p/' and must not be the
     page itself. De-duplication sorts the page's own array (by dst, then pos)
     and keeps the first of each run, so it is O(n log n) per page.
     """
-    raw = F.transform(slots["cat_links"], lambda h, i: F.struct(resolve(url, h).alias("dst"), i.alias("pos")))
+    raw = F.transform(
+        slots["cat_links"], lambda h, i: F.struct(resolve(url, h, parts).alias("dst"), i.alias("pos"))
+    )
     kept = F.filter(
         raw,
         lambda e: e["dst"].isNotNull()
@@ -53,8 +55,9 @@ def first_of_runs(sorted_edges: Column) -> Column:
 
 def with_edges(pages: DataFrame) -> DataFrame:
     """Add `edges` (see page_edges) to parsed pages."""
-    staged = pages.withColumn("_sorted_edges", page_edges(F.col("url"), F.col("slots")))
-    return staged.withColumn("edges", first_of_runs(F.col("_sorted_edges"))).drop("_sorted_edges")
+    staged = pages.withColumn("_parts", url_parts(F.col("url")))
+    staged = staged.withColumn("_sorted_edges", page_edges(F.col("url"), F.col("slots"), F.col("_parts")))
+    return staged.withColumn("edges", first_of_runs(F.col("_sorted_edges"))).drop("_sorted_edges", "_parts")
 
 
 def category_links(pages: DataFrame) -> DataFrame:
@@ -69,13 +72,13 @@ def _card_sku(card_id: Column, url: Column) -> Column:
     return F.when(F.length(stripped).between(1, 10), stripped).otherwise(last_path_segment(url))
 
 
-def page_cards(url: Column, slots: Column) -> Column:
+def page_cards(url: Column, slots: Column, parts: Column | None = None) -> Column:
     """array<struct<pos, url, name, sku>> of a page's product cards."""
     raw = F.transform(
         slots["cards"],
         lambda c, i: F.struct(
             i.alias("pos"),
-            resolve(url, c["href"]).alias("url"),
+            resolve(url, c["href"], parts).alias("url"),
             clean_text(c["text"]).alias("name"),
             c["card_id"].alias("card_id"),
         ),
@@ -87,13 +90,13 @@ def page_cards(url: Column, slots: Column) -> Column:
     )
 
 
-def page_bare_links(url: Column, slots: Column) -> Column:
+def page_bare_links(url: Column, slots: Column, parts: Column | None = None) -> Column:
     """array<struct<pos, url, name, sku>> of bare product links, only on pages without cards."""
     raw = F.transform(
         slots["bare_links"],
         lambda a, i: F.struct(
             i.alias("pos"),
-            resolve(url, a["href"]).alias("url"),
+            resolve(url, a["href"], parts).alias("url"),
             F.coalesce(clean_text(a["text"]), F.lit("Product")).alias("name"),
         ),
     )
@@ -108,10 +111,9 @@ def stubs_type() -> str:
 
 def with_stubs(pages: DataFrame) -> DataFrame:
     """Add `stubs`: card stubs, or bare-link stubs on pages with no card."""
-    return pages.withColumn(
-        "stubs",
-        F.concat(page_cards(F.col("url"), F.col("slots")), page_bare_links(F.col("url"), F.col("slots"))),
-    )
+    staged = pages.withColumn("_parts", url_parts(F.col("url")))
+    u, s, p = F.col("url"), F.col("slots"), F.col("_parts")
+    return staged.withColumn("stubs", F.concat(page_cards(u, s, p), page_bare_links(u, s, p))).drop("_parts")
 
 
 def listing_cards(pages: DataFrame) -> DataFrame:

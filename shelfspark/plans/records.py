@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.urls import url_parts
 from shelfspark.operators import fields as FL
 from shelfspark.operators import jsonld as J
 from shelfspark.operators import specs as SP
@@ -28,6 +29,7 @@ def page_details(pages: DataFrame) -> DataFrame:
         {
             "jl_products": J.page_products(s["jsonld"]),
             "specs": SP.page_spec_rows(s["spec_rows"]),
+            "url_parts": url_parts(F.col("url")),
         }
     )
     staged = staged.withColumns(
@@ -43,7 +45,7 @@ def page_details(pages: DataFrame) -> DataFrame:
             "page_brand": FL.product_brand(s),
             "page_price": FL.product_price(s),
             "quantity": FL.product_quantity(s),
-            "images_page": FL.product_images(F.col("url"), s),
+            "images_page": FL.product_images(F.col("url"), s, F.col("url_parts")),
             "dims": SP.pivot_dimensions(F.col("rows")),
             "attrs": SP.pivot_attributes(F.col("rows")),
             "parts": FL.description_parts(s, F.col("jl.description")),
