@@ -58,10 +58,10 @@ def read_legacy(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_html_files(spark: SparkSession, path: str, base_url: str | None = None) -> DataFrame:
-    """Saved HTML files as pages: (url, html), decoded as UTF-8.
+    """Saved HTML files below `path` as pages: (url, html), decoded as UTF-8.
 
-    The url is the file path below `path` appended to `base_url` when given,
-    else the file's own path.
+    The url is the file's path below `path` appended to `base_url` when one
+    is given, else the file's own path.
     """
     from pyspark.sql import functions as F
 
@@ -69,5 +69,6 @@ def scan_html_files(spark: SparkSession, path: str, base_url: str | None = None)
     html = F.decode(F.col("content"), "UTF-8")
     url = F.col("path")
     if base_url:
-        url = F.concat(F.lit(base_url.rstrip("/")), F.regexp_replace(F.col("path"), r"^.*?" + path.rstrip("/").split("/")[-1], ""))
+        root = "/" + path.rstrip("/").rsplit("/", 1)[-1] + "/"
+        url = F.concat(F.lit(base_url.rstrip("/") + "/"), F.substring_index(F.col("path"), root, -1))
     return files.select(url.alias("url"), html.alias("html"))

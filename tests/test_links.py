@@ -56,3 +56,13 @@ def test_cards_fallback_and_kinds(pages):
     assert edges == {(base + "/b", "https://www.toolyard.example/c/tools/cat13", 1)}
     kinds = {r.url: r.kind for r in L.classify_pages(parsed).collect()}
     assert kinds == {base: "listing", base + "?page=2": "listing", base + "/b": "branch", base + "/e": "dead_end"}
+
+
+def test_saved_html_files_scan(spark, tmp_path):
+    from shelfspark.sources.captures import scan_html_files
+
+    root = tmp_path / "saved"
+    (root / "p" / "bolt").mkdir(parents=True)
+    (root / "p" / "bolt" / "123ab.html").write_text("<title>Bolt £1</title>", encoding="utf-8")
+    got = scan_html_files(spark, str(root), "https://www.toolyard.example").collect()
+    assert [(r.url, r.html) for r in got] == [("https://www.toolyard.example/p/bolt/123ab.html", "<title>Bolt £1</title>")]
