@@ -45,7 +45,8 @@ def category_walk(seeds: DataFrame, nodes: DataFrame, max_depth: int | None = MA
         level = materialize(found.withColumn("depth", F.lit(depth)), "walk-level")
         if level.isEmpty():
             break
-        visited = materialize(visited.unionByName(level), "walk-visited")
+        # every level is already written, so the union is only a list of scans
+        visited = visited.unionByName(level)
     kinds = nodes.select("url", "kind")
     return visited.join(kinds, "url", "left").select(
         "url",
