@@ -135,3 +135,15 @@ def test_jobs_match_reference_sql(spark, data_dir, name):
     theirs = sorted(tuple(_norm(v) for v in r) for r in ref)
     assert len(mine) == len(theirs)
     assert mine == theirs
+
+
+def test_declared_schema_mismatch_fails(spark, tmp_path):
+    from shelfspark.sources.captures import SchemaMismatch, scan_pages
+
+    good = str(tmp_path / "good")
+    spark.createDataFrame([], S.CAPTURES).write.parquet(good)
+    assert scan_pages(spark, good).columns == [f.name for f in S.CAPTURES.fields]
+    bad = str(tmp_path / "bad")
+    spark.createDataFrame([(1, "u", "x")], "capture_id long, url string, page string").write.parquet(bad)
+    with pytest.raises(SchemaMismatch):
+        scan_pages(spark, bad)
