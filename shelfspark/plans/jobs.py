@@ -704,3 +704,19 @@ def renamed_products(spark, folder):
         "url", "sku", F.col("fetched_at").alias("last_fetched_at"), "current_url", "current_fetched_at",
         F.coalesce("stored", F.lit(False)).alias("stored"),
     )
+
+
+def image_host_census(spark, folder):
+    """Hosts serving product images, with how many products and images use each.
+
+    Images of product records (gallery images, else JSON-LD images) are
+    grouped by their lower-cased host; relative or host-less values count
+    under a null host. Shows images served from outside the shop's own image
+    host. Partial counts per host keep a dominant host spread out.
+    """
+    recs = _shop(spark, folder).records().select("url", F.explode("images").alias("image"))
+    host = F.lower(F.regexp_extract("image", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)", 1))
+    per = recs.select("url", F.when(host != "", host).alias("host"))
+    return per.groupBy("host").agg(
+        F.count_distinct("url").alias("products"), F.count("*").alias("images")
+    )

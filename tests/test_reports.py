@@ -52,3 +52,23 @@ def test_prior_running_max_matches_brute_force(spark):
     for cid, ts in rows:
         assert got[cid] == best
         best = ts if best is None else max(best, ts)
+
+
+def test_image_host_census_brute_force(spark, data_dir):
+    import re
+
+    from shelfspark.plans.shop import Shop
+
+    sf = f"{data_dir}/sf0.01"
+    recs = Shop.from_folder(spark, sf).records().select("url", "images").collect()
+    counts = {}
+    for r in recs:
+        for img in r.images or []:
+            m = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)", img)
+            host = m.group(1).lower() if m else None
+            urls, n = counts.get(host, (set(), 0))
+            urls.add(r.url)
+            counts[host] = (urls, n + 1)
+    expected = {(h, len(u), n) for h, (u, n) in counts.items()}
+    got = {(r.host, r.products, r.images) for r in jobs.image_host_census(spark, sf).collect()}
+    assert got == expected
