@@ -668,9 +668,30 @@ def approx_price_quantiles(spark, folder):
     )
 
 
-def approx_distinct_urls_by_region(spark, folder):
-    usable = _shop(spark, folder).flags().filter("usable")
-    return usable.groupBy("store_region").agg(F.approx_count_distinct("url", 0.01).alias("urls"))
+EXACT_BELOW = 200
+
+
+def approx_distinct_urls_by_region(spark, folder, exact_below: int = EXACT_BELOW):
+    """Approximate distinct urls captured successfully per store region.
+
+    A HyperLogLog++ sketch per region (1% relative error) gives the count;
+    regions whose estimate is under `exact_below` are recounted exactly, only
+    over their own rows, because a sketch can be off by one or two even for
+    small sets.
+    """
+    usable = _shop(spark, folder).flags().filter("usable").select("store_region", "url")
+    approx = usable.groupBy("store_region").agg(F.approx_count_distinct("url", 0.01).alias("urls"))
+    small = approx.filter(F.col("urls") < exact_below).select(F.col("store_region").alias("r"))
+    exact = (
+        usable.join(small, usable["store_region"].eqNullSafe(small["r"]), "left_semi")
+        .distinct()
+        .groupBy("store_region")
+        .agg(F.count("*").alias("exact"))
+    )
+    joined = approx.join(exact, approx["store_region"].eqNullSafe(exact["store_region"]), "left")
+    return joined.select(
+        approx["store_region"], F.coalesce(F.col("exact"), F.col("urls")).alias("urls")
+    )
 
 
 def spec_key_heavy_hitters(spark, folder, k: int = 20):

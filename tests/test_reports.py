@@ -72,3 +72,21 @@ def test_image_host_census_brute_force(spark, data_dir):
     expected = {(h, len(u), n) for h, (u, n) in counts.items()}
     got = {(r.host, r.products, r.images) for r in jobs.image_host_census(spark, sf).collect()}
     assert got == expected
+
+
+def test_distinct_urls_by_region_within_tolerance(spark, data_dir):
+    from shelfspark.plans.shop import Shop
+
+    sf = f"{data_dir}/sf0.01"
+    usable = Shop.from_folder(spark, sf).flags().filter("usable").collect()
+    exact = {}
+    for r in usable:
+        exact.setdefault(r.store_region, set()).add(r.url)
+    got = {r.store_region: r.urls for r in jobs.approx_distinct_urls_by_region(spark, sf).collect()}
+    assert set(got) == set(exact)
+    for region, urls in exact.items():
+        n = len(urls)
+        if n < 100:
+            assert got[region] == n
+        else:
+            assert abs(got[region] - n) <= 0.05 * n
