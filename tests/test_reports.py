@@ -90,3 +90,24 @@ def test_distinct_urls_by_region_within_tolerance(spark, data_dir):
             assert got[region] == n
         else:
             assert abs(got[region] - n) <= 0.05 * n
+
+
+def test_price_quantiles_rank_tolerance(spark, data_dir):
+    import math
+
+    from shelfspark.plans.shop import Shop
+
+    sf = f"{data_dir}/sf0.01"
+    groups = {}
+    for r in Shop.from_folder(spark, sf).records().filter("price is not null").select("product_type", "price").collect():
+        groups.setdefault(r.product_type, []).append(r.price)
+    got = {r.product_type: r for r in jobs.approx_price_quantiles(spark, sf).collect()}
+    assert set(got) == set(groups)
+    for t, prices in groups.items():
+        prices.sort()
+        n = len(prices)
+        assert got[t].n == n
+        for q, v in ((0.5, got[t].p50), (0.9, got[t].p90)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, p in enumerate(prices) if p == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n), (t, q)
