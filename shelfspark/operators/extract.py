@@ -33,7 +33,8 @@ SLOTS = T.StructType(
             "cards",
             T.ArrayType(
                 T.StructType(
-                    [T.StructField("card_id", _S), T.StructField("href", _S), T.StructField("text", _S)]
+                    [T.StructField("card_id", _S), T.StructField("href", _S), T.StructField("text", _S),
+                     T.StructField("price", _S)]
                 )
             ),
         ),

@@ -272,9 +272,12 @@ def read_slots(html: str, profile: Profile) -> dict:
 
     cards = []
     for card in select(els, profile.cards):
-        link = select_first(descendants(card), profile.card_link, scope=card)
+        below = descendants(card)
+        link = select_first(below, profile.card_link, scope=card)
+        price = select_first(below, profile.card_price, scope=card)
         cards.append(
-            {"card_id": card.attrs.get("id"), "href": _attr(link, "href"), "text": _text(link)}
+            {"card_id": card.attrs.get("id"), "href": _attr(link, "href"), "text": _text(link),
+             "price": _text(price)}
         )
 
     spec_rows = []

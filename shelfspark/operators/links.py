@@ -190,3 +190,14 @@ def first_seen_products(sightings: DataFrame) -> DataFrame:
     order = F.struct("path", "page_no", "pos", "listing_url", "head_url", "name", "sku")
     first = sightings.groupBy("url").agg(F.min(order).alias("f"))
     return first.select("url", "f.name", "f.sku", "f.listing_url", "f.head_url", "f.path", "f.page_no", "f.pos")
+
+
+def card_prices(pages: DataFrame) -> DataFrame:
+    """Price text shown on each product card: (listing_url, pos, card_price).
+
+    pos is the card's index among the page's cards, as in listing_cards.
+    """
+    from shelfspark.operators.fields import price_from_text
+
+    cards = pages.select(F.col("url").alias("listing_url"), F.posexplode("slots.cards").alias("pos", "c"))
+    return cards.select("listing_url", F.col("pos").cast("int").alias("pos"), price_from_text(F.col("c.price")).alias("card_price"))

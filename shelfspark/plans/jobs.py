@@ -741,3 +741,23 @@ def image_host_census(spark, folder):
     return per.groupBy("host").agg(
         F.count_distinct("url").alias("products"), F.count("*").alias("images")
     )
+
+
+def listing_price_drift(spark, folder):
+    """Products whose listing-card price differs from their product-page price.
+
+    The card price is the one on the product's first sighting (crawl
+    listings); the page price is the product record's. Rows where both are
+    known and differ, with the difference page minus card.
+    """
+    shop = _shop(spark, folder)
+    listings = shop.listings().select("url", "listing_url", "pos")
+    cards = L.card_prices(shop.site_pages())
+    recs = shop.records(listings).select("url", F.col("price").alias("page_price"))
+    j = listings.join(cards, ["listing_url", "pos"]).join(recs, "url")
+    return j.filter(
+        F.col("card_price").isNotNull() & F.col("page_price").isNotNull() & (F.col("card_price") != F.col("page_price"))
+    ).select(
+        "url", "listing_url", "card_price", "page_price",
+        (F.col("page_price") - F.col("card_price")).cast("decimal(13,2)").alias("difference"),
+    )

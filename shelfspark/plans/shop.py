@@ -117,19 +117,22 @@ class Shop:
             ),
         )
 
-    def site_nodes(self) -> DataFrame:
-        """Kind, category edges, stubs and next link of every non-product page.
+    def site_pages(self) -> DataFrame:
+        """Parsed latest pages of every non-product url (materialised).
 
         The walk only follows category links, which never point at product
         pages, so product pages are not parsed for the crawl. Pagination
-        targets may still be any url with a usable capture (see nodes()).
+        targets may still be any url with a usable capture (see chain_nodes).
         """
         def build():
             pages = self.latest().filter(~is_product_url(F.col("url")))
-            parsed = extract_elements(pages.select("url", "capture_id", "html"))
-            return materialize(L.page_nodes(parsed), "nodes")
+            return materialize(extract_elements(pages.select("url", "capture_id", "html")), "site-pages")
+
+        return self._once("site_pages", build)
 
-        return self._once("site_nodes", build)
+    def site_nodes(self) -> DataFrame:
+        """Kind, category edges, stubs and next link of every non-product page."""
+        return self._once("site_nodes", lambda: materialize(L.page_nodes(self.site_pages()), "nodes"))
 
     def chain_nodes(self) -> DataFrame:
         """Every usable url, with the next link of the parsed ones."""

@@ -59,6 +59,8 @@ class Profile:
     bullets: tuple[Sel, ...]
     # cells of a specification row: first kind found wins (td, else dt/dd)
     spec_cells: tuple[tuple[str, ...], ...] = field(default=(("td",), ("dt", "dd")))
+    # price shown on a product card (first match inside the card)
+    card_price: tuple[Sel, ...] = field(default=(Sel("span", (("class", "*=", "price"),)),))
 
 
 SHOP_PROFILE = Profile(

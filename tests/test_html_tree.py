@@ -55,7 +55,7 @@ def test_card_link_and_category_slot():
     )
     slots = read_slots(html, SHOP_PROFILE)
     assert slots["cat_links"] == ["/c/x/cat1", "", None]
-    assert slots["cards"] == [{"card_id": "product-card-ABC", "href": "/p/a/abc", "text": "A"}]
+    assert slots["cards"] == [{"card_id": "product-card-ABC", "href": "/p/a/abc", "text": "A", "price": None}]
 
 
 def test_bullets_carry_parent():

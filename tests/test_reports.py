@@ -111,3 +111,25 @@ def test_price_quantiles_rank_tolerance(spark, data_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, p in enumerate(prices) if p == v]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n), (t, q)
+
+
+def test_listing_price_drift_brute_force(spark, data_dir):
+    from shelfspark.operators.fields import price_from_text
+    from shelfspark.plans.shop import Shop
+    from pyspark.sql import functions as F
+
+    sf = f"{data_dir}/sf0.01"
+    shop = Shop.from_folder(spark, sf)
+    listings = {r.url: (r.listing_url, r.pos) for r in shop.listings().collect()}
+    cards = {}
+    for r in shop.site_pages().select("url", F.posexplode("slots.cards").alias("pos", "c")).select(
+            "url", "pos", price_from_text(F.col("c.price")).alias("p")).collect():
+        cards[(r.url, r.pos)] = r.p
+    pages = {r.url: r.price for r in shop.records().collect()}
+    expected = set()
+    for url, key in listings.items():
+        card, page = cards.get(key), pages.get(url)
+        if card is not None and page is not None and card != page:
+            expected.add((url, card, page))
+    got = {(r.url, r.card_price, r.page_price) for r in jobs.listing_price_drift(spark, sf).collect()}
+    assert got == expected
