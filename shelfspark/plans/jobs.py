@@ -641,13 +641,14 @@ def late_captures(spark, folder):
 
 def _capture_prices(shop: Shop) -> DataFrame:
     """Page price of every usable product capture, by the JSON-LD overlay rule."""
-    caps = C.usable_captures(shop.captures()).select("capture_id", "url", "fetched_at", "html")
+    caps = C.usable_captures(shop.captures()).select("capture_id", "url", "fetched_at", "store_region", "html")
     parsed = extract_elements(caps)
     jl = J.overlay_values(J.page_products(F.col("slots.jsonld")))
     from shelfspark.operators.fields import product_price as page_price
 
     priced = parsed.select(
-        "capture_id", "url", "fetched_at", F.coalesce(jl["price"], page_price(F.col("slots"))).alias("price")
+        "capture_id", "url", "fetched_at", "store_region",
+        F.coalesce(jl["price"], page_price(F.col("slots"))).alias("price"),
     )
     return priced.filter(F.col("price").isNotNull()).dropDuplicates(["capture_id"])
 
@@ -761,3 +762,22 @@ def listing_price_drift(spark, folder):
         "url", "listing_url", "card_price", "page_price",
         (F.col("page_price") - F.col("card_price")).cast("decimal(13,2)").alias("difference"),
     )
+
+
+def region_price_spread(spark, folder):
+    """Per product and day, the lowest and highest page price across store regions.
+
+    Prices come from every usable capture (JSON-LD overlay rule), grouped by
+    url and UTC day; rows with captures from two or more regions (a null
+    region counts as one) and differing prices. Partial min/max aggregates
+    keep a much-captured product spread out.
+    """
+    prices = _capture_prices(_shop(spark, folder)).withColumn("day", F.to_date("fetched_at"))
+    per = prices.groupBy("url", "day").agg(
+        F.count_distinct(F.coalesce("store_region", F.lit("\u0000"))).alias("regions"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    return per.filter((F.col("regions") >= 2) & (F.col("min_price") != F.col("max_price"))).withColumn(
+        "spread", (F.col("max_price") - F.col("min_price")).cast("decimal(13,2)")
+    )

@@ -133,3 +133,20 @@ def test_listing_price_drift_brute_force(spark, data_dir):
             expected.add((url, card, page))
     got = {(r.url, r.card_price, r.page_price) for r in jobs.listing_price_drift(spark, sf).collect()}
     assert got == expected
+
+
+def test_region_price_spread_brute_force(spark, data_dir):
+    from shelfspark.plans.jobs import _capture_prices
+    from shelfspark.plans.shop import Shop
+
+    sf = f"{data_dir}/sf0.01"
+    rows = _capture_prices(Shop.from_folder(spark, sf)).collect()
+    groups = {}
+    for r in rows:
+        g = groups.setdefault((r.url, r.fetched_at.date()), {"regions": set(), "prices": []})
+        g["regions"].add(r.store_region)
+        g["prices"].append(r.price)
+    expected = {(u, d, len(g["regions"]), min(g["prices"]), max(g["prices"]))
+                for (u, d), g in groups.items() if len(g["regions"]) >= 2 and min(g["prices"]) != max(g["prices"])}
+    got = {(r.url, r.day, r.regions, r.min_price, r.max_price) for r in jobs.region_price_spread(spark, sf).collect()}
+    assert got == expected
