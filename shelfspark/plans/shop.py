@@ -25,9 +25,6 @@ from shelfspark.plans.records import product_records
 from shelfspark.session import configure, materialize
 from shelfspark.sources import captures as src
 
-TABLES = ("page_captures", "crawl_seeds", "stored_products", "legacy_products")
-
-
 @dataclass
 class Shop:
     spark: SparkSession
