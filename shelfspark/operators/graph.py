@@ -88,11 +88,16 @@ def pagination_chain(heads: DataFrame, nodes: DataFrame) -> DataFrame:
             F.col("done").alias("b_done"),
         )
         joined = active.join(b, F.col("jump") == F.col("b_url"))
+        # arrays_overlap is a hash test, linear in both lengths; the position of
+        # the first repeat is searched only on the round where a chain meets
+        # itself, once per chain
         hits = F.filter(
             F.transform(F.col("b_seq"), lambda x, i: F.when(F.array_contains(F.col("seq"), x), i)),
             lambda i: i.isNotNull(),
         )
-        joined = joined.withColumn("cut", F.get(hits, 0))
+        joined = joined.withColumn(
+            "cut", F.when(F.arrays_overlap(F.col("seq"), F.col("b_seq")), F.get(hits, 0))
+        )
         take = F.when(F.col("cut").isNull(), F.col("b_seq")).otherwise(
             F.slice(F.col("b_seq"), 1, F.col("cut"))
         )
