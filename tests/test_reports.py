@@ -150,3 +150,40 @@ def test_region_price_spread_brute_force(spark, data_dir):
                 for (u, d), g in groups.items() if len(g["regions"]) >= 2 and min(g["prices"]) != max(g["prices"])}
     got = {(r.url, r.day, r.regions, r.min_price, r.max_price) for r in jobs.region_price_spread(spark, sf).collect()}
     assert got == expected
+
+
+def test_crawl_reports_brute_force(spark, data_dir):
+    from shelfspark.plans.shop import Shop
+
+    sf = f"{data_dir}/sf0.01"
+    shop = Shop.from_folder(spark, sf)
+    chains = shop.chains().collect()
+    nxt = {r.url: r.next_url for r in shop.site_nodes().collect()}
+    by_head = {}
+    for r in chains:
+        by_head.setdefault(r.head_url, {})[r.url] = r.page_no
+    expected = set()
+    for head, pages in by_head.items():
+        last = max(pages, key=pages.get)
+        target = nxt.get(last)
+        if target in pages:
+            expected.add((head, last, target, pages[target], len(pages)))
+    got = {tuple(r) for r in jobs.pagination_cycles(spark, sf).collect()}
+    assert got == expected
+
+    sightings = shop.sightings().collect()
+    heads, counts = {}, {}
+    for r in sightings:
+        heads.setdefault(r.url, set()).add(r.head_url)
+        counts[r.url] = counts.get(r.url, 0) + 1
+    expected = {(u, len(h), counts[u]) for u, h in heads.items() if len(h) >= 2}
+    assert {tuple(r) for r in jobs.multi_category_products(spark, sf).collect()} == expected
+
+    stored = {r.url for r in shop.stored().collect() if r.url is not None}
+    listed = shop.listings().collect()
+    expected = {}
+    for s in shop.seeds().collect():
+        rows = [r for r in listed if r.path[0] == s.seed_pos]
+        expected[s.seed_pos] = (s.url, len(rows), sum(1 for r in rows if r.url in stored))
+    got = {r.seed_pos: (r.url, r.products, r.stored) for r in jobs.department_product_counts(spark, sf).collect()}
+    assert got == expected
