@@ -187,3 +187,41 @@ def test_crawl_reports_brute_force(spark, data_dir):
         expected[s.seed_pos] = (s.url, len(rows), sum(1 for r in rows if r.url in stored))
     got = {r.seed_pos: (r.url, r.products, r.stored) for r in jobs.department_product_counts(spark, sf).collect()}
     assert got == expected
+
+
+def test_record_reports_brute_force(spark, data_dir):
+    from shelfspark.plans.shop import Shop
+
+    sf = f"{data_dir}/sf0.01"
+    shop = Shop.from_folder(spark, sf)
+    recs = shop.records().collect()
+
+    got = {r.field: (r.filled, r.missing) for r in jobs.field_completeness(spark, sf).collect()}
+    for f, (filled, missing) in got.items():
+        n = sum(1 for r in recs if (r[f] is not None and (f != "images" or len(r[f]) > 0)))
+        assert (filled, missing) == (n, len(recs) - n), f
+
+    skus = {}
+    for r in recs:
+        if r.sku is not None:
+            skus.setdefault(r.sku, set()).add(r.url)
+    expected = {(s, tuple(sorted(u)), len(u)) for s, u in skus.items() if len(u) >= 2}
+    assert {(r.sku, tuple(r.urls), r.n) for r in jobs.duplicate_skus(spark, sf).collect()} == expected
+
+    brands = {}
+    for r in recs:
+        brands.setdefault(r.brand, []).append(r.price)
+    got = {r.brand: (r.products, r.priced) for r in jobs.brand_summary(spark, sf).collect()}
+    assert got == {b: (len(p), sum(x is not None for x in p)) for b, p in brands.items()}
+
+    stored = {r.url: r.price for r in shop.catalog().collect()}
+    current = {r.url: r.price for r in recs}
+    expected = {(u, stored[u], current[u]) for u in stored
+                if u in current and stored[u] is not None and current[u] is not None and stored[u] != current[u]}
+    assert {(r.url, r.stored_price, r.current_price) for r in jobs.price_changes(spark, sf).collect()} == expected
+
+    listed = {r.url: r.sku for r in shop.listings().collect()}
+    expected = {(u, s, current_sku) for u, s in listed.items()
+                for current_sku in [next((r.sku for r in recs if r.url == u), None)]
+                if s is not None and current_sku is not None and s.strip().lower() != current_sku.strip().lower()}
+    assert {(r.url, r.listing_sku, r.page_sku) for r in jobs.sku_mismatch(spark, sf).collect()} == expected
