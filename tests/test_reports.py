@@ -225,3 +225,18 @@ def test_record_reports_brute_force(spark, data_dir):
                 for current_sku in [next((r.sku for r in recs if r.url == u), None)]
                 if s is not None and current_sku is not None and s.strip().lower() != current_sku.strip().lower()}
     assert {(r.url, r.listing_sku, r.page_sku) for r in jobs.sku_mismatch(spark, sf).collect()} == expected
+
+
+def test_upsert_job_replaces_rows_by_latest_capture(spark, data_dir):
+    from shelfspark.plans.shop import Shop
+
+    sf = f"{data_dir}/sf0.01"
+    shop = Shop.from_folder(spark, sf)
+    recs = {r.url: r for r in shop.records().collect()}
+    expected = {u: r for u, r in recs.items()}
+    for r in shop.catalog().collect():
+        expected.setdefault(r.url, r)
+    got = {r.url: r for r in jobs.upsert_products(spark, sf).collect()}
+    assert set(got) == set(expected)
+    for u, r in got.items():
+        assert tuple(r) == tuple(expected[u]), u
