@@ -240,3 +240,49 @@ def test_upsert_job_replaces_rows_by_latest_capture(spark, data_dir):
     assert set(got) == set(expected)
     for u, r in got.items():
         assert tuple(r) == tuple(expected[u]), u
+
+
+def test_diff_stale_orphan_brute_force(spark, data_dir):
+    from shelfspark.functions.urls import is_product_url
+    from shelfspark.plans.shop import Shop
+    from pyspark.sql import functions as F
+
+    sf = f"{data_dir}/sf0.01"
+    shop = Shop.from_folder(spark, sf)
+    cat = {r.url: r for r in shop.catalog().collect()}
+    recs = {r.url: r for r in shop.records().collect()}
+    fields = sorted(["name", "sku", "brand", "price", "images", "quantity", "pieces_in_pack", "coverage_m2",
+                     "volume_m3", "length_m", "width_m", "thickness_m", "weight_raw", "product_type",
+                     "material", "description"])
+    doubles = {"coverage_m2", "volume_m3", "length_m", "width_m", "thickness_m"}
+    expected = {}
+    for u in cat.keys() & recs.keys():
+        changed = []
+        for f in fields:
+            a, b = cat[u][f], recs[u][f]
+            if (a is None) != (b is None):
+                changed.append(f)
+            elif a is not None:
+                if f in doubles:
+                    if abs(a - b) > 1e-9 * max(abs(a), abs(b)):
+                        changed.append(f)
+                elif a != b:
+                    changed.append(f)
+        if changed:
+            expected[u] = changed
+    got = {r.url: list(r.changed) for r in jobs.catalog_diff(spark, sf).collect()}
+    assert got == expected
+
+    flags = shop.flags().collect()
+    usable = {r.url for r in flags if r.usable}
+    caps = {}
+    for r in flags:
+        caps.setdefault(r.url, set()).add(r.capture_id)
+    stored_ids = {r.url: r.id for r in shop.stored().collect() if r.url is not None}
+    expected = {(u, i, len(caps.get(u, ()))) for u, i in stored_ids.items() if u not in usable}
+    assert {(r.url, r.id, r.captures) for r in jobs.stale_catalog_entries(spark, sf).collect()} == expected
+
+    seen = {r.url for r in shop.sightings().collect()}
+    product_usable = {r.url for r in shop.flags().filter(is_product_url(F.col("url"))).filter("usable").collect()}
+    expected = {(u, len(caps[u])) for u in product_usable if u not in seen}
+    assert {(r.url, r.captures) for r in jobs.orphan_product_pages(spark, sf).collect()} == expected
