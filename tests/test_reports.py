@@ -286,3 +286,54 @@ def test_diff_stale_orphan_brute_force(spark, data_dir):
     product_usable = {r.url for r in shop.flags().filter(is_product_url(F.col("url"))).filter("usable").collect()}
     expected = {(u, len(caps[u])) for u in product_usable if u not in seen}
     assert {(r.url, r.captures) for r in jobs.orphan_product_pages(spark, sf).collect()} == expected
+
+
+def test_census_reports_brute_force(spark, data_dir):
+    from shelfspark.plans.shop import Shop
+
+    sf = f"{data_dir}/sf0.01"
+    shop = Shop.from_folder(spark, sf)
+    rows = jobs.classify_spec_keys(spark, sf).collect()
+    census = {}
+    for r in rows:
+        c = census.setdefault((r.key, r.attribute), [0, set()])
+        c[0] += 1
+        c[1].add(r.url)
+    got = {(r.key, r.attribute): (r.rows, r.pages) for r in jobs.spec_key_census(spark, sf).collect()}
+    assert got == {k: (n, len(u)) for k, (n, u) in census.items()}
+
+    per_key = {}
+    for r in jobs.spec_rows(spark, sf).collect():
+        per_key[r.key] = per_key.get(r.key, 0) + 1
+    top = jobs.spec_key_heavy_hitters(spark, sf).collect()
+    assert len(top) == min(20, len(per_key))
+    assert all(per_key[r.key] == r.est_rows for r in top)
+    c20 = sorted(per_key.values(), reverse=True)[min(20, len(per_key)) - 1]
+    assert all(r.est_rows >= c20 for r in top)
+
+    flags = {r.capture_id: r for r in shop.flags().collect()}
+    groups = {}
+    for r in flags.values():
+        g = groups.setdefault((r.fetched_at.date(), r.store_region), [0, 0, 0])
+        g[0] += 1
+        g[1] += int(r.blocked)
+        g[2] += int(r.reason == "empty")
+    got = {(r.day, r.store_region): [r.captures, r.blocked, r.empty] for r in jobs.blocked_capture_rate(spark, sf).collect()}
+    assert got == groups
+
+    listed = shop.listings().collect()
+    recs = {r.url: r for r in shop.records().collect()}
+    expected = {}
+    for r in listed:
+        e = expected.setdefault(r.head_url, [0, 0, 0, 0, 0, 0])
+        e[0] += 1
+        p = recs.get(r.url)
+        if p is not None:
+            e[1] += 1
+            e[2] += p.price is not None
+            e[3] += p.brand is not None
+            e[4] += None not in (p.length_m, p.width_m, p.thickness_m)
+            e[5] += p.volume_m3 is not None
+    got = {r.head_url: [r.listed, r.extracted, r.with_price, r.with_brand, r.with_dimensions, r.with_volume]
+           for r in jobs.completeness_by_category(spark, sf).collect()}
+    assert got == expected
