@@ -337,3 +337,57 @@ def test_census_reports_brute_force(spark, data_dir):
     got = {r.head_url: [r.listed, r.extracted, r.with_price, r.with_brand, r.with_dimensions, r.with_volume]
            for r in jobs.completeness_by_category(spark, sf).collect()}
     assert got == expected
+
+
+def _py_measure(value, factors):
+    import re
+
+    p = " ".join(value.lower().translate(str.maketrans("²³", "23")).replace(",", "").split())
+    if "/" in p or " per " in p:
+        return None, None
+    m = re.fullmatch(r'[^0-9]*?([0-9]+(?:\.[0-9]+)?|\.[0-9]+) *([a-z]+[23]?|")?[^0-9]*', p)
+    if not m:
+        return None, None
+    unit = m.group(2) or ""
+    factor = 1.0 if unit == "" else factors.get(unit)
+    return unit, (None if factor is None else float(m.group(1)) * factor)
+
+
+def test_measures_match_an_independent_reading(spark, data_dir):
+    import pytest
+
+    from shelfspark.functions.measures import AREA_UNITS, LENGTH_UNITS, VOLUME_UNITS
+
+    sf = f"{data_dir}/sf0.01"
+    for job, col, factors in ((jobs.normalize_length, "metres", LENGTH_UNITS),
+                              (jobs.normalize_volume, "cubic_metres", VOLUME_UNITS),
+                              (jobs.normalize_area, "square_metres", AREA_UNITS)):
+        rows = job(spark, sf).collect()
+        assert rows
+        for r in rows:
+            _, want = _py_measure(r.value, factors)
+            if want is None:
+                assert r[col] is None, r.value
+            else:
+                assert r[col] == pytest.approx(want, rel=1e-12), r.value
+
+
+def test_broken_links_brute_force(spark, data_dir):
+    import re
+
+    from shelfspark.plans.shop import Shop
+
+    sf = f"{data_dir}/sf0.01"
+    shop = Shop.from_folder(spark, sf)
+    captured = {r.url for r in shop.captures().select("url").collect()}
+    origin = re.compile(r"^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)")
+    expected = {}
+    for r in jobs.resolve_links(spark, sf).collect():
+        a, b = origin.match(r.src), origin.match(r.dst)
+        if a and b and a.group(1).lower() == b.group(1).lower() and a.group(2).lower() == b.group(2).lower() \
+                and r.dst not in captured:
+            e = expected.setdefault(r.dst, [set(), 0])
+            e[0].add(r.src)
+            e[1] += 1
+    got = {r.dst: (r.n_sources, r.n_links) for r in jobs.broken_links(spark, sf).collect()}
+    assert got == {d: (len(s), n) for d, (s, n) in expected.items()}
