@@ -391,3 +391,33 @@ def test_broken_links_brute_force(spark, data_dir):
             e[1] += 1
     got = {r.dst: (r.n_sources, r.n_links) for r in jobs.broken_links(spark, sf).collect()}
     assert got == {d: (len(s), n) for d, (s, n) in expected.items()}
+
+
+def test_jsonld_shapes_match_python_json(spark, data_dir):
+    import json
+
+    from shelfspark.plans.shop import Shop
+
+    sf = f"{data_dir}/sf0.01"
+    shapes = {}
+    for r in Shop.from_folder(spark, sf).product_pages().select("url", "slots.jsonld").collect():
+        scripts = r.jsonld or []
+        if not scripts:
+            shape = "none"
+        else:
+            parsed, valid = [], 0
+            for body in scripts:
+                try:
+                    v = json.loads(body)
+                except ValueError:
+                    continue
+                valid += 1
+                parsed.extend(v if isinstance(v, list) else [v])
+            if any(isinstance(i, dict) and i.get("@type") == "Product" for i in parsed):
+                shape = "product"
+            elif valid == 0:
+                shape = "invalid"
+            else:
+                shape = "no_product"
+        shapes[shape] = shapes.get(shape, 0) + 1
+    assert {r.shape: r.pages for r in jobs.jsonld_shape_census(spark, sf).collect()} == shapes
