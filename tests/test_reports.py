@@ -421,3 +421,46 @@ def test_jsonld_shapes_match_python_json(spark, data_dir):
                 shape = "no_product"
         shapes[shape] = shapes.get(shape, 0) + 1
     assert {r.shape: r.pages for r in jobs.jsonld_shape_census(spark, sf).collect()} == shapes
+
+
+def test_jsonld_products_match_python_json(spark, data_dir):
+    import json
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    from shelfspark.plans.shop import Shop
+
+    def price_of(offers):
+        offer = offers[0] if isinstance(offers, list) and offers else offers
+        p = offer.get("price") if isinstance(offer, dict) else None
+        if isinstance(p, bool) or not isinstance(p, (int, Decimal, str)):
+            return None
+        try:
+            return Decimal(str(p)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        except InvalidOperation:
+            return None
+
+    sf = f"{data_dir}/sf0.01"
+    expected = set()
+    for r in Shop.from_folder(spark, sf).product_pages().select("url", "slots.jsonld").collect():
+        for sp, body in enumerate(r.jsonld or []):
+            try:
+                v = json.loads(body, parse_float=Decimal)
+            except ValueError:
+                continue
+            for ip, item in enumerate(v if isinstance(v, list) else [v]):
+                if not (isinstance(item, dict) and item.get("@type") == "Product"):
+                    continue
+                sku = item.get("sku")
+                sku = sku if isinstance(sku, str) else (str(sku) if isinstance(sku, (int, Decimal)) and not isinstance(sku, bool) else None)
+                brand = item.get("brand")
+                brand = brand if isinstance(brand, str) else (
+                    brand.get("name") if isinstance(brand, dict) and isinstance(brand.get("name"), str) else None)
+                desc = item.get("description") if isinstance(item.get("description"), str) else None
+                img = item.get("image")
+                imgs = (img,) if isinstance(img, str) else (
+                    tuple(img) if isinstance(img, list) and all(isinstance(x, str) for x in img) else None)
+                expected.add((r.url, sp, ip, sku, brand, desc, imgs, price_of(item.get("offers"))))
+    got = {(r.url, r.script_pos, r.item_pos, r.sku, r.brand, r.description,
+            tuple(r.images) if r.images is not None else None, r.price)
+           for r in jobs.jsonld_products(spark, sf).collect()}
+    assert got == expected
