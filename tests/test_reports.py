@@ -464,3 +464,69 @@ def test_jsonld_products_match_python_json(spark, data_dir):
             tuple(r.images) if r.images is not None else None, r.price)
            for r in jobs.jsonld_products(spark, sf).collect()}
     assert got == expected
+
+
+def _collapse(t):
+    if t is None:
+        return None
+    c = " ".join(t.split())
+    return c or None
+
+
+def _resolve_py(base, href):
+    from urllib.parse import urljoin
+
+    h = href.strip() if href is not None else ""
+    if not h or h.lower().startswith("javascript:"):
+        return None
+    return urljoin(base, h)
+
+
+def test_page_fields_match_python_rules(spark, data_dir):
+    import re
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    from shelfspark.plans.records import page_details
+    from shelfspark.plans.shop import Shop
+
+    sf = f"{data_dir}/sf0.01"
+    details = page_details(Shop.from_folder(spark, sf).product_pages()).select(
+        "url", "slots", "name", "page_sku", "page_brand", "page_price", "quantity", "images_page").collect()
+    assert details
+    for r in details:
+        s = r.slots
+        h = _collapse(s.heading)
+        if h is not None:
+            name = (h.split("(", 1)[0].strip() or None) if ("(" in h and ")" in h) else h
+        else:
+            name = (s.og_title or "").strip() or None
+        assert r.name == name, r.url
+
+        el = _collapse(s.sku_text)
+        el = el.replace("(", "").replace(")", "").strip() if el else None
+        sku = el or ((s.sku_meta or "").strip() or None) or r.url.split("?")[0].split("#")[0].rsplit("/", 1)[-1]
+        assert r.page_sku == sku, r.url
+
+        assert r.page_brand == ((s.brand_alt or "").strip() or None), r.url
+
+        digits = re.sub(r"[^0-9.]", "", _collapse(s.price_text) or "")
+        try:
+            price = Decimal(digits).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if digits else None
+        except InvalidOperation:
+            price = None
+        assert r.page_price == (price if price else None), r.url
+
+        q = (s.quantity or "").strip()
+        assert r.quantity == (int(q) if re.fullmatch(r"[+-]?[0-9]+", q) and -2**31 <= int(q) < 2**31 else None), r.url
+
+        imgs = []
+        for img in s.images:
+            src = img.src if (img.src or "").strip() else img.data_src
+            u = _resolve_py(r.url, src)
+            if u is None:
+                continue
+            u = re.sub(r",+$", "", u.split("?", 1)[0])
+            u = re.sub("_small|_medium|_thumbnail", "", u)
+            if u and "placeholder" not in u.lower() and u not in imgs:
+                imgs.append(u)
+        assert (r.images_page or []) == imgs, r.url
