@@ -530,3 +530,33 @@ def test_page_fields_match_python_rules(spark, data_dir):
             if u and "placeholder" not in u.lower() and u not in imgs:
                 imgs.append(u)
         assert (r.images_page or []) == imgs, r.url
+
+
+def test_descriptions_match_python_rules(spark, data_dir):
+    from shelfspark.plans.records import page_details
+    from shelfspark.plans.shop import Shop
+
+    sf = f"{data_dir}/sf0.01"
+    rows = page_details(Shop.from_folder(spark, sf).product_pages()).select(
+        "url", "slots", F.col("jl.description").alias("jd")).collect()
+    got = {r.url: r.description for r in jobs.description_bullets(spark, sf).collect()}
+
+    def dup(a, b):
+        return a[:50] in b or b[:50] in a
+
+    for r in rows:
+        jd = r.jd.strip() if r.jd is not None and r.jd.strip() else None
+        parts = [jd] if jd else []
+        for c in r.slots.descriptions:
+            c = _collapse(c)
+            if c and len(c) > 30 and not any(dup(c, p) for p in parts):
+                parts.append(c)
+                break
+        bullets = r.slots.bullets
+        if bullets:
+            first_parent = bullets[0].parent
+            texts = [_collapse(b.text) for b in bullets if b.parent == first_parent]
+            texts = [t for t in texts if t]
+            if texts and not any(texts[0][:30] in p for p in parts):
+                parts.append("Key Features:" + "".join("\n• " + t for t in texts))
+        assert got[r.url] == ("\n\n".join(parts) if parts else None), r.url
