@@ -361,7 +361,7 @@ def new_product_details(spark, folder):
     """
     shop = _shop(spark, folder)
     new_urls = (
-        shop.captures().select("url").filter(is_product_url(F.col("url"))).distinct()
+        shop.flags().filter("usable").select("url").filter(is_product_url(F.col("url"))).distinct()
         .join(K.stored_urls(shop.stored()), "url", "left_anti")
     )
     recs = shop.records(new_urls)
