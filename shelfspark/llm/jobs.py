@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.llm import decontamination, personal_data as pii
+from shelfspark.llm import decontamination, near_duplicates
+from shelfspark.llm import personal_data as pii
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data found in every document."""
     return pii.personal_data(table(spark, folder, "documents"))
