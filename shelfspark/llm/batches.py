@@ -10,6 +10,14 @@ import pyarrow.compute as pc
 # Bytes of text that one step of a vectorised operator holds at a time.
 SLICE_BYTES = 4 << 20
 
+_KEPT = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
+_FOLD = bytes(b if b in _KEPT else 32 for b in bytes(range(256)).lower())
+
+
+def words(text: bytes) -> list[bytes]:
+    """Words of a UTF-8 text: A-Z lower-cased, runs of letters, digits and characters outside ASCII."""
+    return text.translate(_FOLD).split()
+
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a column into runs of rows of at most `limit` bytes of text.

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.batches import slices
+from shelfspark.llm.batches import slices, words
 from shelfspark.llm.fm_index import FMIndex
 from shelfspark.session import materialize
 
@@ -32,16 +32,9 @@ WINDOW = 10
 BLOCK_WORDS = 1_000_000
 FOUND = "struct<n_words: bigint, spans: array<struct<start: bigint, end: bigint>>, items: array<string>>"
 
-_KEPT = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
-_FOLD = bytes(b if b in _KEPT else 32 for b in bytes(range(256)).lower())
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 
 
-def words(text: bytes) -> list[bytes]:
-    """The words of a UTF-8 text."""
-    return text.translate(_FOLD).split()
-
-
 class Phrases:
     """The phrases of a block of benchmark items, as ids of their words."""
 

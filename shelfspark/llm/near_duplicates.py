@@ -113,6 +113,7 @@ def near_duplicates(documents: DataFrame, width: int = 4, max_bits: int = 4, agr
     codes = codes.join(groups, codes.first_id == groups.id, "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id")
     )
+    codes = materialize(codes, "duplicate-groups")  # so that Spark can split the join where a text has many copies
     component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
     return prints.join(codes, "fingerprint", "left").select("doc_id", "fingerprint", component)
 
