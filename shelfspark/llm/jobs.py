@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import decontamination, mixing, near_duplicates, quality, toxicity
+from shelfspark.llm import decontamination, language, mixing, near_duplicates, page_text, quality, toxicity
 from shelfspark.llm import personal_data as pii
 from shelfspark.llm.training import fold
 
@@ -54,3 +54,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit_quality(documents, table(spark, folder, "labels"), ~held_out)
     scored = documents.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.KEEP).cast("int"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; one fold in three is never learned from."""
+    documents, held_out = table(spark, folder, "documents"), fold(3) == 1
+    network = language.fit_language(documents, ~held_out)
+    found = documents.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), network).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_text(table(spark, folder, "pages"))

@@ -100,7 +100,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, use: Column | None = No
     from. Without any label, every text scores one half.
     """
     sample = labelled_sample(documents, labels, "quality", use)
-    rows = sample.select(_text_statistics(F.col("text")).alias("stats"), "label")
+    rows = sample.select(_text_statistics(F.col("text")).alias("stats"), F.col("label").cast("double").alias("label"))
     spread = [f(F.get("stats", F.lit(i))) for i in range(SIZE) for f in (F.avg, F.stddev_pop)]
     # Sorting makes the parts, and so the rounding of their sums, the same each time.
     rows = rows.repartitionByRange(PARTS, "stats", "label").sortWithinPartitions("stats", "label").persist()

@@ -98,7 +98,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, use: Column | None = N
         model = learn(rows)
         yield pa.RecordBatch.from_arrays([pa.array(model.features), pa.array(model.weights)], ["feature", "weight"])
 
-    sample = labelled_sample(documents, labels, "toxic", use).select(F.col("text").cast("binary").alias("text"), "label")
+    sample = labelled_sample(documents, labels, "toxic", use)
+    sample = sample.select(F.col("text").cast("binary").alias("text"), F.col("label").cast("double").alias("label"))
     sample = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
     rows = sample.mapInArrow(fit, "feature bigint, weight double").collect()
     return ToxicityModel(np.array([r.feature for r in rows], np.int64), np.array([r.weight for r in rows], float))

@@ -20,7 +20,7 @@ def labelled_sample(
     ids are sent to the tasks that read the documents.
     """
     known = labels.where(F.col(label).isNotNull() & (F.lit(True) if use is None else use))
-    known = known.select("doc_id", F.col(label).cast("double").alias("label"))
+    known = known.select("doc_id", F.col(label).alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(docs)
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
