@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import decontamination, language, mixing, near_duplicates, page_text, quality, toxicity
+from shelfspark.llm import decontamination, language, mixing, near_duplicates, neighbours, page_text, quality, toxicity
 from shelfspark.llm import personal_data as pii
 from shelfspark.llm.training import fold
 
@@ -67,3 +67,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_text(table(spark, folder, "pages"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth vector."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
