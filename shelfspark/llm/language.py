@@ -127,7 +127,10 @@ def fit_language(documents: DataFrame, use: Column | None = None) -> ByteNetwork
 
     sample = labelled_sample(documents, documents, "lang", use)
     sample = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
-    languages, weights = pickle.loads(sample.mapInArrow(fit, "trained binary").first().trained)
+    row = sample.mapInArrow(fit, "trained binary").first()
+    if row is None:
+        return ByteNetwork([])
+    languages, weights = pickle.loads(row.trained)
     network = ByteNetwork(languages)
     network.weights = weights
     return network
