@@ -17,12 +17,23 @@ _SCHEME = r"^([A-Za-z][A-Za-z0-9+.-]*):"
 _ORIGIN = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)"
 
 
-def _remove_dot_segments(path: Column, rounds: int = 4) -> Column:
-    out = F.regexp_replace(path, r"/(\./)+", "/")
-    out = F.regexp_replace(out, r"/\.$", "/")
-    for _ in range(rounds):
-        out = F.regexp_replace(out, r"/(?!\.\./)[^/?#]+/\.\.(/|$)", "/")
-    return F.when(path.contains("/."), out).otherwise(path)
+def _remove_dot_segments(target: Column) -> Column:
+    """Take `.` and `..` segments out of a rooted path; its query and fragment stay as they are.
+
+    Each `..` removes the segment before it; at the root there is none to remove.
+    """
+    path = F.regexp_extract(target, r"^[^?#]*", 0)
+    segments = F.split(F.substring(path, F.lit(2), F.length(path)), "/")
+
+    def step(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.concat(kept, F.array(segment)))
+
+    kept = F.aggregate(segments, F.array().cast("array<string>"), step)
+    # A path that ends in a dot segment names a folder.
+    kept = F.when(F.element_at(segments, -1).isin(".", ".."), F.concat(kept, F.array(F.lit("")))).otherwise(kept)
+    plain = F.concat(F.lit("/"), F.array_join(kept, "/"), F.substring(target, F.length(path) + 1, F.length(target)))
+    return F.when(path.contains("/."), plain).otherwise(target)
 
 
 def usable_href(href: Column) -> Column:

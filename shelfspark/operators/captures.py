@@ -72,7 +72,9 @@ def capture_flags(captures: DataFrame) -> DataFrame:
     return flagged.select("capture_id", "url", "fetched_at", "store_region", "usable", "reason", "blocked")
 
 
-def latest_pages(captures: DataFrame, products_only: bool = False, flags: DataFrame | None = None) -> DataFrame:
+def latest_pages(
+    captures: DataFrame, products_only: bool = False, flags: DataFrame | None = None, urls: DataFrame | None = None
+) -> DataFrame:
     """The page to use per url: its latest usable capture.
 
     Latest means greatest fetched_at, ties broken by greatest capture_id;
@@ -81,13 +83,16 @@ def latest_pages(captures: DataFrame, products_only: bool = False, flags: DataFr
     best seller) is reduced map-side and never gathered into one task; the
     winning captures are then picked out of the table by capture_id (a
     broadcast or an evenly spread join, chosen at run time). `flags` may
-    pass precomputed capture_flags. Returns url plus the capture's columns.
+    pass precomputed capture_flags, and `urls` the only urls wanted, so that
+    page text meets a single join. Returns url plus the capture's columns.
     """
     rows = captures
     flagged = flags if flags is not None else capture_flags(captures)
     if products_only:
         rows = rows.filter(is_product_url(F.col("url")))
         flagged = flagged.filter(is_product_url(F.col("url")))
+    if urls is not None:
+        flagged = flagged.join(urls.select("url").distinct(), "url", "left_semi")
     winners = (
         flagged.filter("usable")
         .groupBy("url")

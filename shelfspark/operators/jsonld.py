@@ -1,6 +1,6 @@
 """JSON-LD product data, read with Spark's variant type (JVM side).
 
-Each `application/ld+json` script is parsed with `try_parse_json`; invalid
+Each `application/ld+json` script must be one JSON value as a whole; invalid
 JSON gives null and is skipped. A top-level array yields its elements, any
 other value is one item. Only objects whose '@type' is exactly the string
 'Product' count; '@graph' wrappers are not read. Duplicate keys are allowed
@@ -21,9 +21,21 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def strict_json(body: Column) -> Column:
+    """A JSON text as a variant, null unless the whole text is one JSON value.
+
+    The parser stops after the first value, so text after it goes unnoticed.
+    Inside brackets it must be part of the array, and as a member of an object
+    it cannot be a second value.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when((F.size(listed) == 1) & member.isNotNull(), F.get(listed, F.lit(0)))
+
+
 def items(body: Column) -> Column:
     """array<variant> of the items of one script body (empty when invalid)."""
-    v = F.try_parse_json(body)
+    v = strict_json(body)
     return (
         F.when(v.isNull(), F.array().cast("array<variant>"))
         .when(_kind(v) == "ARRAY<VARIANT>", F.try_variant_get(v, "$", "array<variant>"))
@@ -135,5 +147,5 @@ def script_validity(jsonld: Column) -> Column:
     """struct(n_scripts, n_invalid) of a page's JSON-LD scripts."""
     return F.struct(
         F.size(jsonld).alias("n_scripts"),
-        F.size(F.filter(jsonld, lambda b: F.try_parse_json(b).isNull())).alias("n_invalid"),
+        F.size(F.filter(jsonld, lambda b: strict_json(b).isNull())).alias("n_invalid"),
     )

@@ -27,7 +27,8 @@ from shelfspark.plans import ordering as O
 from shelfspark.plans.records import page_details
 from shelfspark.plans.records import product_records as records_of
 from shelfspark.plans.shop import Shop
-from shelfspark.session import work_path
+from shelfspark.session import materialize, work_path
+from shelfspark.sources.captures import check_files
 
 log = logging.getLogger("shelfspark")
 
@@ -51,8 +52,13 @@ def flag_blocked_pages(spark, folder):
 
 
 def ingest_captures(spark, folder):
-    """Accepted captures, written as a table with the rejects beside it."""
-    accepted, rejects = C.ingest_captures(_shop(spark, folder).captures())
+    """Accepted captures, written as a table with the rejects beside it.
+
+    A file whose columns differ from the declared ones fails the job.
+    """
+    shop = _shop(spark, folder)
+    check_files(spark, shop.captures_path, S.CAPTURES)
+    accepted, rejects = C.ingest_captures(shop.captures())
     out = work_path(spark, "ingest")
     accepted.write.parquet(f"{out}/accepted")
     rejects.write.parquet(f"{out}/rejects")
@@ -109,11 +115,12 @@ def union_listings(spark, folder):
 
 
 def crawl_listings(spark, folder):
-    """Listing phase; the walked edges, chains and listings are written out."""
+    """Listing phase; the walk, its category edges, the chains and the listings are written out."""
     shop = _shop(spark, folder)
     listings = shop.listings()
     out = work_path(spark, "crawl")
     shop.walk().write.parquet(f"{out}/walk")
+    shop.walked_edges().write.parquet(f"{out}/edges")
     shop.chains().write.parquet(f"{out}/chains")
     listings.write.parquet(f"{out}/listings")
     return spark.read.parquet(f"{out}/listings")
@@ -152,9 +159,12 @@ def run_counts(spark, folder):
 
     w = Window.partitionBy("head_url").orderBy("page_no").rowsBetween(Window.unboundedPreceding, 0)
     out = rows.withColumn("running_total", F.sum("products").over(w).cast("long"))
-    totals = shop.sightings().agg(F.count("*").alias("stubs")).first()
-    log.info("collected %d product stubs on %d listing chains", totals.stubs, shop.chains().select("head_url").distinct().count())
-    return out
+    path = work_path(spark, "run-counts")
+    out.write.parquet(path)
+    saved = spark.read.parquet(path)
+    totals = saved.agg(F.sum("products").alias("stubs"), F.count("*").alias("rows")).first()
+    log.info("collected %d product stubs; %d rows saved", totals.stubs or 0, totals.rows)
+    return saved
 
 
 def pagination_cycles(spark, folder):
@@ -188,12 +198,9 @@ def broken_links(spark, folder):
         F.lower(F.regexp_extract("src", origin, 2)) == F.lower(F.regexp_extract("dst", origin, 2))
     ) & F.col("dst").rlike(origin)
     captured = shop.captures().select(F.col("url").alias("dst")).distinct()
-    return (
-        links.filter(same)
-        .join(captured, "dst", "left_anti")
-        .groupBy("dst")
-        .agg(F.count_distinct("src").alias("n_sources"), F.count("*").alias("n_links"))
-    )
+    # counted first, so that a link on every page is one row when it is joined
+    counted = links.filter(same).groupBy("dst").agg(F.count_distinct("src").alias("n_sources"), F.count("*").alias("n_links"))
+    return counted.join(captured, "dst", "left_anti")
 
 
 def department_product_counts(spark, folder):
@@ -459,21 +466,18 @@ def catalog_diff(spark, folder):
 
 
 def migrate_legacy_catalog(spark, folder):
-    """Create the catalogue table if absent, then bring the legacy dump to its layout."""
-    from shelfspark.sources.sinks import create_catalog, migrate_catalog
+    """Create the catalogue table if absent, then add the legacy dump to it in its layout."""
+    from shelfspark.sources.sinks import migrate_catalog
 
-    shop = _shop(spark, folder)
-    base = work_path(spark, "catalog-table")
-    create_catalog(spark, f"{base}/table")
-    return migrate_catalog(spark, shop.legacy(), f"{base}/snapshot")
+    return migrate_catalog(spark, _shop(spark, folder).legacy(), work_path(spark, "catalog-table"))
 
 
 def export_csv(spark, folder):
-    from shelfspark.sources.sinks import export_csv as write_csv, read_export
+    from shelfspark.sources.sinks import export_csv as write_csv, no_export, read_export
 
     path = work_path(spark, "export")
-    write_csv(_shop(spark, folder).catalog(), path)
-    return read_export(spark, path)
+    written = write_csv(_shop(spark, folder).catalog(), path)
+    return read_export(spark, path) if written else no_export(spark)
 
 
 def catalog_rejects(spark, folder):
@@ -540,19 +544,17 @@ def spec_key_census(spark, folder):
 
 def unit_census(spark, folder):
     rows = _product_rows(_shop(spark, folder).product_pages())
-    kinds = [
-        ("length", F.col("attribute").isin(*SP.DIMENSIONS), "metres"),
-        ("volume", F.col("attribute") == "volume", "cubic_metres"),
-        ("area", F.col("attribute") == "coverage", "square_metres"),
-    ]
-    parts = [
-        rows.filter(cond).select(
-            F.lit(kind).alias("kind"), M.measure_unit(F.col("value")).alias("unit"), F.col(conv).alias("converted")
-        )
-        for kind, cond, conv in kinds
-    ]
-    allrows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return allrows.groupBy("kind", "unit").agg(
+    attribute = F.col("attribute")
+    kind = (
+        F.when(attribute.isin(*SP.DIMENSIONS), F.lit("length"))
+        .when(attribute == "volume", F.lit("volume"))
+        .when(attribute == "coverage", F.lit("area"))
+    )
+    converted = (
+        F.when(kind == "length", F.col("metres")).when(kind == "volume", F.col("cubic_metres")).otherwise(F.col("square_metres"))
+    )
+    measured = rows.select(kind.alias("kind"), M.measure_unit(F.col("value")).alias("unit"), converted.alias("converted"))
+    return measured.filter(F.col("kind").isNotNull()).groupBy("kind", "unit").agg(
         F.count("*").alias("rows"), F.count("converted").alias("converted")
     )
 
@@ -563,7 +565,7 @@ def jsonld_shape_census(spark, folder):
     shape = (
         F.when(F.size(js) == 0, F.lit("none"))
         .when(F.size(J.page_products(js)) > 0, F.lit("product"))
-        .when(F.forall(js, lambda b: F.try_parse_json(b).isNull()), F.lit("invalid"))
+        .when(F.forall(js, lambda b: J.strict_json(b).isNull()), F.lit("invalid"))
         .otherwise(F.lit("no_product"))
     )
     return pages.groupBy(shape.alias("shape")).agg(F.count("*").alias("pages"))
@@ -669,30 +671,15 @@ def approx_price_quantiles(spark, folder):
     )
 
 
-EXACT_BELOW = 200
-
-
-def approx_distinct_urls_by_region(spark, folder, exact_below: int = EXACT_BELOW):
+def approx_distinct_urls_by_region(spark, folder):
     """Approximate distinct urls captured successfully per store region.
 
-    A HyperLogLog++ sketch per region (1% relative error) gives the count;
-    regions whose estimate is under `exact_below` are recounted exactly, only
-    over their own rows, because a sketch can be off by one or two even for
-    small sets.
+    One theta sketch per region, which is exact as long as it holds all
+    urls and within about 1% beyond.
     """
     usable = _shop(spark, folder).flags().filter("usable").select("store_region", "url")
-    approx = usable.groupBy("store_region").agg(F.approx_count_distinct("url", 0.01).alias("urls"))
-    small = approx.filter(F.col("urls") < exact_below).select(F.col("store_region").alias("r"))
-    exact = (
-        usable.join(small, usable["store_region"].eqNullSafe(small["r"]), "left_semi")
-        .distinct()
-        .groupBy("store_region")
-        .agg(F.count("*").alias("exact"))
-    )
-    joined = approx.join(exact, approx["store_region"].eqNullSafe(exact["store_region"]), "left")
-    return joined.select(
-        approx["store_region"], F.coalesce(F.col("exact"), F.col("urls")).alias("urls")
-    )
+    urls = F.theta_sketch_estimate(F.theta_sketch_agg("url", 14))
+    return usable.groupBy("store_region").agg(urls.alias("urls"))
 
 
 def spec_key_heavy_hitters(spark, folder, k: int = 20):
@@ -715,6 +702,7 @@ def renamed_products(spark, folder):
     """
     shop = _shop(spark, folder)
     recs = shop.records(keep=("fetched_at",)).filter(F.col("sku").isNotNull()).select("url", "sku", "fetched_at")
+    recs = materialize(recs, "record-skus")
     current = recs.groupBy("sku").agg(
         F.max_by("url", F.struct("fetched_at", "url")).alias("current_url"),
         F.max("fetched_at").alias("current_fetched_at"),
@@ -767,14 +755,15 @@ def listing_price_drift(spark, folder):
 def region_price_spread(spark, folder):
     """Per product and day, the lowest and highest page price across store regions.
 
-    Prices come from every usable capture (JSON-LD overlay rule), grouped by
-    url and UTC day; rows with captures from two or more regions (a null
-    region counts as one) and differing prices. Partial min/max aggregates
-    keep a much-captured product spread out.
+    A region's price is that of its last usable capture of the UTC day
+    (JSON-LD overlay rule), so a price that changes everywhere during the day
+    is no spread. Rows with two or more regions (a null region counts as one)
+    and differing prices.
     """
     prices = _capture_prices(_shop(spark, folder)).withColumn("day", F.to_date("fetched_at"))
-    per = prices.groupBy("url", "day").agg(
-        F.count_distinct(F.coalesce("store_region", F.lit("\u0000"))).alias("regions"),
+    last = F.max_by("price", F.struct("fetched_at", "capture_id")).alias("price")
+    per = prices.groupBy("url", "day", "store_region").agg(last).groupBy("url", "day").agg(
+        F.count("*").alias("regions"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )

@@ -43,7 +43,7 @@ def prior_running_max(df: DataFrame, order: str, value: str, rows_per_bucket: in
     Rows are cut into equal-width ranges of `order`, about `rows_per_bucket`
     rows each, so the number of ranges grows with the data. A window inside
     each range gives the running maximum there, and a prefix maximum over
-    the range maxima (one row per range, broadcast) carries it across
+    the range maxima (one row per range) carries it across
     ranges. No single task sees all rows.
     """
     lo, hi, n = df.agg(F.min(order), F.max(order), F.count("*")).first()
@@ -57,6 +57,6 @@ def prior_running_max(df: DataFrame, order: str, value: str, rows_per_bucket: in
     per_bucket = ranged.groupBy("_b").agg(F.max(value).alias("_bmax"))
     w_b = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.withColumn("_carry", F.max("_bmax").over(w_b)).select("_b", "_carry")
-    out = ranged.join(F.broadcast(carried), "_b")
+    out = ranged.join(carried, "_b")
     prior = F.greatest(F.col("_in"), F.col("_carry"))
     return out.withColumn("prior_max", prior).drop("_b", "_in", "_carry")

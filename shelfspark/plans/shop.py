@@ -22,9 +22,10 @@ from shelfspark.operators import links as L
 from shelfspark.operators.extract import extract_elements
 from shelfspark.operators.fields import DEFAULT_REGION, DEFAULT_SUPPLIER
 from shelfspark.plans.records import product_records
-from shelfspark.session import configure, materialize
+from shelfspark.session import INPUT_PARTITIONS, configure, materialize
 from shelfspark.sources import captures as src
 
+
 @dataclass
 class Shop:
     spark: SparkSession
@@ -56,19 +57,11 @@ class Shop:
 
     # -- inputs ---------------------------------------------------------
     def captures(self) -> DataFrame:
-        """Captured pages, spread over the cluster when the files are few.
-
-        Reading titles and parsing pages is CPU-bound Python; when the input
-        has fewer splits than the cluster has cores (a handful of small
-        files), its rows are spread round-robin first. Large inputs already
-        have enough splits and are read as they are.
-        """
+        """Captured pages, spread over as many partitions as the session asks for."""
         def build():
             df = src.scan_pages(self.spark, self.captures_path)
-            cores = self.spark.sparkContext.defaultParallelism
-            if df.rdd.getNumPartitions() < cores:
-                df = df.repartition(cores)
-            return df
+            partitions = self.spark.conf.get(INPUT_PARTITIONS, None)
+            return df.repartition(int(partitions)) if partitions else df
 
         return self._once("captures", build)
 
@@ -90,8 +83,8 @@ class Shop:
         """Per-capture usable flags without html, computed once per run."""
         return self._once("flags", lambda: materialize(C.capture_flags(self.captures()), "flags"))
 
-    def latest(self, products_only: bool = False) -> DataFrame:
-        return C.latest_pages(self.captures(), products_only, self.flags())
+    def latest(self, products_only: bool = False, urls: DataFrame | None = None) -> DataFrame:
+        return C.latest_pages(self.captures(), products_only, self.flags(), urls)
 
     def usable_urls(self) -> DataFrame:
         """Urls with at least one usable capture."""
@@ -99,10 +92,8 @@ class Shop:
 
     def product_pages(self, urls: DataFrame | None = None) -> DataFrame:
         """Parsed latest pages of product urls (optionally only `urls`)."""
-        pages = self.latest(products_only=True).select("url", "capture_id", "fetched_at", "store_region", "html")
-        if urls is not None:
-            pages = pages.join(urls.select("url").distinct(), "url", "left_semi")
-        return extract_elements(pages)
+        pages = self.latest(products_only=True, urls=urls)
+        return extract_elements(pages.select("url", "capture_id", "fetched_at", "store_region", "html"))
 
     def all_pages(self) -> DataFrame:
         """Parsed latest pages of every url (materialised: several readers)."""
@@ -115,20 +106,34 @@ class Shop:
         )
 
     def site_pages(self) -> DataFrame:
-        """Parsed latest pages of every non-product url (materialised).
+        """Parsed latest pages of every url that a crawl can visit (materialised).
 
-        The walk only follows category links, which never point at product
-        pages, so product pages are not parsed for the crawl. Pagination
-        targets may still be any url with a usable capture (see chain_nodes).
+        Category links never lead to product paths, so most product pages
+        need no parsing here. Seeds and next-page links may name any url:
+        pages on product paths that they reach are added until no more turn up.
         """
-        def build():
-            pages = self.latest().filter(~is_product_url(F.col("url")))
+        def parse(pages: DataFrame) -> DataFrame:
             return materialize(extract_elements(pages.select("url", "capture_id", "html")), "site-pages")
 
+        def build():
+            new = parse(self.latest().filter(~is_product_url(F.col("url"))))
+            pages = new
+            named = self.seeds().select("url").union(new.select(L.next_url(F.col("url"), F.col("slots"))))
+            while True:
+                wanted = named.filter(is_product_url(F.col("url"))).join(pages, "url", "left_anti")
+                wanted = materialize(wanted.distinct(), "more-urls")
+                if wanted.isEmpty():
+                    return pages
+                new = parse(self.latest(urls=wanted))
+                if new.isEmpty():
+                    return pages
+                pages = pages.unionByName(new)
+                named = new.select(L.next_url(F.col("url"), F.col("slots")).alias("url"))
+
         return self._once("site_pages", build)
 
     def site_nodes(self) -> DataFrame:
-        """Kind, category edges, stubs and next link of every non-product page."""
+        """Kind, category edges, stubs and next link of every page of the crawl."""
         return self._once("site_nodes", lambda: materialize(L.page_nodes(self.site_pages()), "nodes"))
 
     def chain_nodes(self) -> DataFrame:
@@ -147,6 +152,11 @@ class Shop:
             lambda: materialize(G.category_walk(self.seeds(), self.site_nodes(), max_depth), "walk"),
         )
 
+    def walked_edges(self) -> DataFrame:
+        """Category links of every page of the walk: (src, dst, pos)."""
+        edges = self.site_nodes().join(self.walk().select("url"), "url", "left_semi")
+        return edges.select(F.col("url").alias("src"), F.explode("edges").alias("e")).select("src", "e.dst", F.col("e.pos").cast("int").alias("pos"))
+
     def chains(self) -> DataFrame:
         def build():
             heads = self.walk().filter(F.col("kind") == "listing").select("url")

@@ -98,7 +98,7 @@ SHOP_PROFILE = Profile(
     name_fallback=(Sel("meta", (("property", "=", "og:title"),)),),
     sku=(
         Sel("span", (("data-qaid", "=", "pdp-product-id"),)),
-        Sel("span", inside=Sel("h1", text_has="(")),
+        Sel("span", inside=Sel("h1"), text_has="("),
     ),
     sku_fallback=(Sel("meta", (("itemprop", "=", "sku"),)),),
     brand=(

@@ -15,6 +15,12 @@ REQUIRED_CONF = {
 }
 
 
+# Name of the session setting with the number of partitions that captured pages
+# are spread over before they are parsed. Unset, they are read as the files are
+# split, which suits large inputs; a few small files need it to use all cores.
+INPUT_PARTITIONS = "spark.shelfspark.inputPartitions"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the engine depends on to an existing session."""
     for key, value in REQUIRED_CONF.items():
@@ -35,6 +41,7 @@ def local_session(app: str = "shelfspark", cores: int = 8, checkpoint_dir: str |
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+        .config(INPUT_PARTITIONS, str(cores))
     )
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)

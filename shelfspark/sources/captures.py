@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -20,21 +22,32 @@ def _same_type(a: T.DataType, b: T.DataType) -> bool:
     return a == b
 
 
-def read_declared(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """Read parquet with a declared schema; fail when the file disagrees.
-
-    Only the file footer is read to check the layout; a missing, extra or
-    re-typed column fails the job instead of silently becoming nulls.
-    """
-    configure(spark)
-    found = spark.read.parquet(path).schema
+def check_columns(found: T.StructType, declared: T.StructType, path: str) -> None:
+    """Fail unless a file has exactly the declared columns, in any order."""
     got = {f.name: f.dataType for f in found.fields}
     want = {f.name: f.dataType for f in declared.fields}
-    bad = sorted(
-        set(got) ^ set(want) | {n for n in set(got) & set(want) if not _same_type(got[n], want[n])}
-    )
+    bad = sorted(set(got) ^ set(want) | {n for n in set(got) & set(want) if not _same_type(got[n], want[n])})
     if bad:
         raise SchemaMismatch(f"{path}: columns differ from the declared layout: {bad}")
+
+
+def check_files(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Check the columns of every file of a table; only footers are read, several at a time."""
+    with ThreadPoolExecutor(16) as pool:
+        files = spark.read.schema(declared).parquet(path).inputFiles()
+        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files), strict=True):
+            check_columns(found, declared, file)
+
+
+def read_declared(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    """Read parquet with a declared schema; fail when the layout disagrees.
+
+    One footer is read to check the layout (check_files checks them all); a
+    missing, extra or re-typed column fails the job instead of silently
+    becoming nulls.
+    """
+    configure(spark)
+    check_columns(spark.read.parquet(path).schema, declared, path)
     return spark.read.schema(declared).parquet(path)
 
 
