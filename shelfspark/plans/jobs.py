@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark import schema as S
@@ -498,25 +498,27 @@ def refresh_catalog(spark, folder):
 
 # -- reports ---------------------------------------------------------------
 
-_COMPLETENESS_FIELDS = [
+COMPLETENESS_FIELDS = [
     "name", "sku", "supplier", "price", "images", "region", "brand", "quantity", "pieces_in_pack",
     "coverage_m2", "volume_m3", "length_m", "width_m", "thickness_m", "weight_raw", "product_type",
     "material", "description",
 ]
 
 
-def field_completeness_of(records: DataFrame) -> DataFrame:
-    def filled(c):
-        col = F.col(c)
-        return (col.isNotNull() & (F.size(col) > 0)) if c == "images" else col.isNotNull()
+def is_filled(field: str) -> Column:
+    """Whether a record has a value in a field; an empty list of images is none."""
+    value = F.col(field)
+    return (value.isNotNull() & (F.size(value) > 0)) if field == "images" else value.isNotNull()
+
 
+def field_completeness_of(records: DataFrame) -> DataFrame:
     counts = records.agg(
-        F.count("*").alias("_n"), *[F.count_if(filled(c)).alias(c) for c in _COMPLETENESS_FIELDS]
+        F.count("*").alias("_n"), *[F.count_if(is_filled(c)).alias(c) for c in COMPLETENESS_FIELDS]
     )
     stacked = counts.select(
         "_n",
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("filled")) for c in _COMPLETENESS_FIELDS])
+            F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("filled")) for c in COMPLETENESS_FIELDS])
         ).alias("f"),
     )
     return stacked.select("f.field", "f.filled", (F.col("_n") - F.col("f.filled")).alias("missing"))
