@@ -1,11 +1,12 @@
 """Extract the main text of web pages, without the templates of their sites.
 
-What markup names as something else than the article (navigation, footers,
-forms, adverts, comments and the like) goes first. Site templates in plain
-elements are found by counting: every remaining element is hashed with all it
-holds, Spark counts on how many different pages of a host each hash occurs, and
-elements that recur on many of them are deleted. Paragraphs and headings
-inside an article are its own words and stay, however often they recur.
+Every element of a page is hashed with all it holds. Spark counts on how many
+different pages of a host each hash occurs, and elements that recur on many of
+them are its template and are deleted. Paragraphs and headings inside an
+article are its own words and stay, however often they recur. Elements that
+markup names as something else than the article (navigation, footers, forms,
+adverts, comments and the like) go too, which covers hosts with few pages and
+boxes whose content changes from page to page.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 
 from shelfspark.session import materialize
 
-# Different pages of a host that an element must recur on to be part of its template.
-TEMPLATE_PAGES = 10
+# An element is part of a host's template if it recurs on so many different
+# pages of the host, and on this part of them. The part bounds the size of a
+# template to a hundred times the elements of an average page.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.01
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript template iframe".split())
@@ -32,6 +35,7 @@ _BLOCKS = frozenset(
     "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul caption".split()
 )
 _ARTICLE = frozenset(("article", "main"))
+_OUTSIDE = _BLOCKS - _ARTICLE - {"html", "body"}
 # Elements that may be a template inside an article too.
 _CONTAINERS = frozenset("div section table ul ol dl figure details header center fieldset".split())
 # An element ends where one of these starts right inside it.
@@ -54,17 +58,18 @@ _NAME = re.compile(r"[a-z]+")
 
 
 class Element(NamedTuple):
-    """An element that may belong to a template: its hash, and the pieces of text it covers."""
+    """An element that may not belong to the article: its hash, the pieces of text it covers, and whether markup says so."""
 
     digest: int
     start: int
     end: int
+    marked: bool
 
 
 class _Open:
-    def __init__(self, tag: str, start: int, dropped: bool, article: bool):
-        self.tag, self.start, self.dropped, self.article = tag, start, dropped, article
-        self.hash = None if dropped else xxhash.xxh64(tag)
+    def __init__(self, tag: str, start: int, marked: bool, article: bool):
+        self.tag, self.start, self.marked, self.article = tag, start, marked, article
+        self.hash = xxhash.xxh64(tag)
 
 
 def parse(source: str) -> tuple[list[str | None], list[Element]]:
@@ -78,13 +83,11 @@ def parse(source: str) -> tuple[list[str | None], list[Element]]:
             done = stack.pop()
             if done.tag in _BLOCKS:
                 pieces.append(None)
-            if done.dropped:
-                continue
             digest = done.hash.intdigest()
             stack[-1].hash.update(digest.to_bytes(8, "little"))
             inside = stack[-1].article
-            if done.tag in (_CONTAINERS if inside else _BLOCKS - _ARTICLE - {"html", "body"}):
-                elements.append(Element(digest, done.start, len(pieces)))
+            if done.marked or done.tag in (_CONTAINERS if inside else _OUTSIDE):
+                elements.append(Element(digest, done.start, len(pieces), done.marked))
 
     at, size = 0, len(source)
     while at < size:
@@ -92,7 +95,7 @@ def parse(source: str) -> tuple[list[str | None], list[Element]]:
         at, tag = token.end(), (token[2] or "").lower()
         top = stack[-1]
         if not tag:
-            if not top.dropped and (source[token.start()] != "<" or len(token[0]) == 1):
+            if source[token.start()] != "<" or len(token[0]) == 1:
                 pieces.append(token[0])
                 top.hash.update(token[0])
         elif token[1]:
@@ -101,8 +104,7 @@ def parse(source: str) -> tuple[list[str | None], list[Element]]:
                     close(depth)
                     break
         elif tag in _VOID:
-            if not top.dropped:
-                pieces.append(None if tag == "hr" else " ")
+            pieces.append(None if tag == "hr" else " ")
         else:
             if tag in _BLOCKS:
                 depth = len(stack) - 1
@@ -113,8 +115,8 @@ def parse(source: str) -> tuple[list[str | None], list[Element]]:
                     depth -= 1
                 pieces.append(None)
                 top = stack[-1]
-            dropped = top.dropped or tag in _NOT_TEXT or (tag == "header" and not top.article) or _marked(tag, token[3])
-            stack.append(_Open(tag, len(pieces), dropped, top.article or tag in _ARTICLE))
+            marked = tag in _NOT_TEXT or (tag == "header" and not top.article) or _marked(tag, token[3])
+            stack.append(_Open(tag, len(pieces), marked, top.article or tag in _ARTICLE))
             if tag in _RAW:
                 end = re.compile(rf"</{tag}\b", re.IGNORECASE).search(source, at)
                 at = end.start() if end else size
@@ -140,13 +142,19 @@ def text_of(pieces: list[str | None]) -> str:
     return "\n".join(b for b in blocks if b)
 
 
+def without(pieces: list[str | None], elements: list[Element], template: set[int]) -> list[str | None]:
+    """The pieces outside of marked elements and of those whose hashes are in `template`."""
+    out = list(pieces)
+    for e in elements:
+        if e.marked or e.digest in template:
+            out[e.start : e.end] = [None] * (e.end - e.start)
+    return out
+
+
 def main_text(source: str | None, template: set[int]) -> str:
-    """The text of a page without the elements whose hashes are in `template`."""
+    """The text of a page without what its markup and its site's template set apart."""
     pieces, elements = parse(source or "")
-    for e in elements:
-        if e.digest in template:
-            pieces[e.start : e.end] = [None] * (e.end - e.start)
-    return text_of(pieces)
+    return text_of(without(pieces, elements, template))
 
 
 def _signed(digest: int) -> int:
@@ -154,7 +162,7 @@ def _signed(digest: int) -> int:
 
 
 def _elements(source: Column) -> Column:
-    """Hashes of the elements of a page that hold text, and a hash of its whole text."""
+    """Hashes of the elements of a page that hold text, and a hash of its text outside of marked ones."""
 
     @F.arrow_udf("struct<content: bigint, elements: array<bigint>>")
     def read(pages: pa.Array) -> pa.Array:
@@ -162,42 +170,44 @@ def _elements(source: Column) -> Column:
         for page in pages:
             pieces, elements = parse(page.as_py() or "")
             held = {_signed(e.digest) for e in elements if any(p and not p.isspace() for p in pieces[e.start : e.end])}
-            out.append({"content": _signed(xxhash.xxh64_intdigest(text_of(pieces))), "elements": sorted(held)})
+            out.append({"content": _signed(xxhash.xxh64_intdigest(text_of(without(pieces, elements, set())))), "elements": sorted(held)})
         return pa.array(out, pa.struct([("content", pa.int64()), ("elements", pa.list_(pa.int64()))]))
 
     return read(source)
 
 
-def site_templates(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """Elements of each page that belong to the template of its host: page_id, template (array of hashes).
+def host_of(url: Column) -> Column:
+    return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
+
+
+def site_templates(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, share: float = TEMPLATE_SHARE) -> DataFrame:
+    """Template of each host that has one: host, template (array of element hashes).
 
-    Pages with the same text count once, so copies of one article are no
-    template. Pages without any template element are not in the result.
+    Pages with the same text count once, so copies of one article are no template.
     """
-    host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    found = pages.select("page_id", host.alias("host"), _elements(F.col("html")).alias("found"))
-    found = found.select("page_id", "host", "found.content", F.explode("found.elements").alias("element"))
-    found = materialize(found, "page-elements")
-    counted = found.select("host", "element", "content").distinct().groupBy("host", "element").count()
-    templates = counted.where(F.col("count") >= template_pages).select("host", "element")
-    return found.join(templates, ["host", "element"]).groupBy("page_id").agg(F.collect_set("element").alias("template"))
+    found = pages.select(host_of(F.col("url")).alias("host"), _elements(F.col("html")).alias("found"))
+    found = materialize(found.select("host", "found.*"), "page-elements")
+    sizes = found.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    elements = found.select("host", "content", F.explode("elements").alias("element")).distinct()
+    counted = elements.groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= template_pages)
+    recurring = counted.join(sizes, "host").where(F.col("n") >= share * F.col("pages"))
+    return recurring.groupBy("host").agg(F.collect_list("element").alias("template"))
 
 
-def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, share: float = TEMPLATE_SHARE) -> DataFrame:
     """Main text of every page (page_id, url, html): page_id, url, text, n_chars.
 
-    A page with no html or no main text has an empty text. A page without url
-    shares a host with others that have none; a row without page_id loses only
-    what its markup names. Page sources are shuffled only if the list of
-    template elements is too large for Spark to broadcast.
+    A page with no html or no main text has an empty text. Pages without a host
+    in their url lose only what markup names. Page sources are shuffled only
+    if the templates of all hosts are too large for Spark to broadcast.
     """
-    templates = materialize(site_templates(pages, template_pages), "page-templates").withColumnRenamed("page_id", "of")
+    templates = materialize(site_templates(pages, template_pages, share), "site-templates")
 
     @F.arrow_udf("string")
     def text(sources: pa.Array, template: pa.Array) -> pa.Array:
         drop = ({d % (1 << 64) for d in t.as_py() or ()} for t in template)
         return pa.array([main_text(s.as_py(), d) for s, d in zip(sources, drop, strict=True)], pa.string())
 
-    joined = pages.select("page_id", "url", "html").join(templates, F.col("page_id") == F.col("of"), "left")
+    joined = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(templates, "host", "left")
     out = joined.select("page_id", "url", text("html", "template").alias("text"))
     return out.withColumn("n_chars", F.length("text").cast("long"))
