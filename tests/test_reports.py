@@ -141,13 +141,10 @@ def test_region_price_spread_brute_force(spark, data_dir):
 
     sf = f"{data_dir}/sf0.01"
     rows = _capture_prices(Shop.from_folder(spark, sf)).collect()
-    groups = {}
-    for r in rows:
-        g = groups.setdefault((r.url, r.fetched_at.date()), {"regions": set(), "prices": []})
-        g["regions"].add(r.store_region)
-        g["prices"].append(r.price)
-    expected = {(u, d, len(g["regions"]), min(g["prices"]), max(g["prices"]))
-                for (u, d), g in groups.items() if len(g["regions"]) >= 2 and min(g["prices"]) != max(g["prices"])}
+    last = {}  # price of the last capture per url, day and region
+    for r in sorted(rows, key=lambda r: (r.fetched_at, r.capture_id)):
+        last.setdefault((r.url, r.fetched_at.date()), {})[r.store_region] = r.price
+    expected = {(u, d, len(p), min(p.values()), max(p.values())) for (u, d), p in last.items() if len(set(p.values())) > 1}
     got = {(r.url, r.day, r.regions, r.min_price, r.max_price) for r in jobs.region_price_spread(spark, sf).collect()}
     assert got == expected
 
