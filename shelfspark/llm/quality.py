@@ -102,8 +102,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, use: Column | None = No
     sample = labelled_sample(documents, labels, "quality", use)
     rows = sample.select(_text_statistics(F.col("text")).alias("stats"), F.col("label").cast("double").alias("label"))
     spread = [f(F.get("stats", F.lit(i))) for i in range(SIZE) for f in (F.avg, F.stddev_pop)]
-    # Sorting makes the parts, and so the rounding of their sums, the same each time.
-    rows = rows.repartitionByRange(PARTS, "stats", "label").sortWithinPartitions("stats", "label").persist()
+    # Sorting makes the rounding of sums the same each time.
+    rows = rows.repartition(PARTS).sortWithinPartitions("stats", "label").persist()
     moments = np.array(rows.agg(*spread).first(), float).reshape(SIZE, 2)
     if np.isnan(moments).any():
         rows.unpersist()
@@ -122,8 +122,16 @@ def fit_quality(documents: DataFrame, labels: DataFrame, use: Column | None = No
             total += x[~held].T @ np.column_stack((x, y))[~held]
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
-    parts = rows.mapInArrow(equations, "total binary").collect()
-    total = sum(np.frombuffer(p.total).reshape(FEATURES + 1, FEATURES + 2) for p in parts)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((FEATURES + 1) * (FEATURES + 2))
+        for batch in batches:
+            for part in batch["total"]:
+                total += np.frombuffer(part.as_py())
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+
+    parts = rows.mapInArrow(equations, "total binary")
+    total = np.frombuffer(parts.repartition(1).mapInArrow(add_up, "total binary").first().total)
+    total = total.reshape(FEATURES + 1, FEATURES + 2)
     weights = np.linalg.solve(total[:, :-1] + RIDGE * np.eye(FEATURES + 1), total[:, -1])
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
