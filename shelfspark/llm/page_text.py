@@ -6,7 +6,8 @@ them are its template and are deleted. Paragraphs and headings inside an
 article are its own words and stay, however often they recur. Elements that
 markup names as something else than the article (navigation, footers, forms,
 adverts, comments and the like) go too, which covers hosts with few pages and
-boxes whose content changes from page to page.
+boxes whose content changes from page to page. Where such markup is around an
+article or main element it names the layout, and deletes nothing.
 """
 
 from __future__ import annotations
@@ -69,6 +70,7 @@ class Element(NamedTuple):
 class _Open:
     def __init__(self, tag: str, start: int, marked: bool, article: bool):
         self.tag, self.start, self.marked, self.article = tag, start, marked, article
+        self.holds_article = False
         self.hash = xxhash.xxh64(tag)
 
 
@@ -85,9 +87,10 @@ def parse(source: str) -> tuple[list[str | None], list[Element]]:
                 pieces.append(None)
             digest = done.hash.intdigest()
             stack[-1].hash.update(digest.to_bytes(8, "little"))
-            inside = stack[-1].article
-            if done.marked or done.tag in (_CONTAINERS if inside else _OUTSIDE):
-                elements.append(Element(digest, done.start, len(pieces), done.marked))
+            stack[-1].holds_article |= done.holds_article or done.tag in _ARTICLE
+            inside, marked = stack[-1].article, done.marked and not done.holds_article
+            if marked or done.tag in (_CONTAINERS if inside else _OUTSIDE):
+                elements.append(Element(digest, done.start, len(pieces), marked))
 
     at, size = 0, len(source)
     while at < size:

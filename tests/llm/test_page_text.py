@@ -21,6 +21,16 @@ def test_odd_sources():
         assert main_text(source, set()) == text
 
 
+def test_marked_wrappers_keep_the_article():
+    article = "<main><h1>Title</h1><p>Words</p><div class=share>no</div></main>"
+    for page in [
+        f'<div class="content-sidebar-wrap">{article}<aside>no</aside></div>',
+        f"<form id=page><nav>no</nav><div class=menu-open><div>{article}</div></div><footer>no</footer></form>",
+        f"<head><title>no</title><body>{article}",  # the head is never closed
+    ]:
+        assert main_text(page, set()) == "Title\nWords"
+
+
 def test_templates_recur_on_many_pages_of_a_host(spark):
     box = "<div><p>Call us today</p><p>Open 9-5</p></div>"  # nothing in its markup says that it is a template
     rows = [
