@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from shelfspark.session import materialize
 
 # An element is part of a host's template if it recurs on so many different
-# pages of the host, and on this part of them. The part bounds the size of a
-# template to a hundred times the elements of an average page.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.01
+# pages of the host, however many pages the host has.
+TEMPLATE_PAGES = 10
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript template iframe".split())
@@ -183,34 +182,40 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
 
 
-def site_templates(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, share: float = TEMPLATE_SHARE) -> DataFrame:
-    """Template of each host that has one: host, template (array of element hashes).
+def _page_key() -> Column:
+    """A number for each page. Rows that share it share their template elements, which changes no text."""
+    return F.xxhash64("page_id", "url").alias("page")
+
+
+def page_templates(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+    """What each page has of its host's template, if anything: page, template (array of element hashes).
 
     Pages with the same text count once, so copies of one article are no template.
     """
-    found = pages.select(host_of(F.col("url")).alias("host"), _elements(F.col("html")).alias("found"))
-    found = materialize(found.select("host", "found.*"), "page-elements")
-    sizes = found.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    found = pages.select(_page_key(), host_of(F.col("url")).alias("host"), _elements(F.col("html")).alias("found"))
+    found = materialize(found.select("page", "host", "found.*"), "page-elements")
     elements = found.select("host", "content", F.explode("elements").alias("element")).distinct()
     counted = elements.groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= template_pages)
-    recurring = counted.join(sizes, "host").where(F.col("n") >= share * F.col("pages"))
-    return recurring.groupBy("host").agg(F.collect_list("element").alias("template"))
+    # Written first, so that Spark knows whether it is small enough to broadcast.
+    recurring = materialize(counted.select("host", "element"), "recurring-elements")
+    held = found.select("page", "host", F.explode("elements").alias("element")).join(recurring, ["host", "element"])
+    return held.groupBy("page").agg(F.collect_set("element").alias("template"))
 
 
-def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, share: float = TEMPLATE_SHARE) -> DataFrame:
+def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """Main text of every page (page_id, url, html): page_id, url, text, n_chars.
 
     A page with no html or no main text has an empty text. Pages without a host
     in their url lose only what markup names. Page sources are shuffled only
-    if the templates of all hosts are too large for Spark to broadcast.
+    if the template elements of all pages are too large for Spark to broadcast.
     """
-    templates = materialize(site_templates(pages, template_pages, share), "site-templates")
+    templates = materialize(page_templates(pages, template_pages), "page-templates")
 
     @F.arrow_udf("string")
     def text(sources: pa.Array, template: pa.Array) -> pa.Array:
         drop = ({d % (1 << 64) for d in t.as_py() or ()} for t in template)
         return pa.array([main_text(s.as_py(), d) for s, d in zip(sources, drop, strict=True)], pa.string())
 
-    joined = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(templates, "host", "left")
+    joined = pages.select("page_id", "url", "html", _page_key()).join(templates, "page", "left")
     out = joined.select("page_id", "url", text("html", "template").alias("text"))
     return out.withColumn("n_chars", F.length("text").cast("long"))

@@ -49,3 +49,10 @@ def test_templates_recur_on_many_pages_of_a_host(spark):
     assert text[205] == "Call us today\nOpen 9-5\nA copy"  # twenty copies are one page
     assert text[300] == "" and all(r.n_chars == len(r.text) for r in found)
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_templates_of_a_section_of_a_large_host(spark):
+    box = "<div><p>Call us today</p></div>"
+    rows = [(i, f"https://a.example/{i}", f"<body>{box if i < 12 else ''}<p>Text {i}</p></body>") for i in range(1500)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {i: f"Text {i}" for i in range(1500)}
