@@ -15,11 +15,12 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.batches import slices, words
@@ -122,12 +123,17 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame
     empty benchmark, or one without words, is found nowhere. Items that share
     a phrase are all listed; an item without an id is listed as ''.
     """
-    found = documents.select("doc_id", F.col("text").cast("binary").alias("text"), F.lit(None).cast(FOUND).alias("found"))
+    return _with_found(documents.select("doc_id", "text"), "text", benchmark).select("doc_id", "found")
+
+
+def _with_found(rows: DataFrame, text: str, benchmark: DataFrame) -> DataFrame:
+    """The rows with a column `found`: what all blocks of the benchmark find in `text`."""
+    rows = rows.withColumn("found", F.lit(None).cast(FOUND))
     for i, phrases in enumerate(phrase_blocks(benchmark)):
         if i:  # one block at a time in memory
-            found = materialize(found, "benchmark-passages")
-        found = found.withColumn("found", _search(phrases)("text", "found"))
-    return found.select("doc_id", "found")
+            rows = materialize(rows, "benchmark-passages")
+        rows = rows.withColumn("found", _search(phrases)(F.col(text).cast("binary"), "found"))
+    return rows
 
 
 def _search(phrases: Phrases):
@@ -156,15 +162,31 @@ def cut(text: str, spans: list[dict]) -> str:
 def remove_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The same rows and columns, with benchmark passages cut out of `text`.
 
-    A cut can bring two parts of another passage together, so changed texts
-    are searched again until nothing is found. Texts without benchmark
-    passages, null ones included, stay exactly as they are.
+    Passages of all items are cut at once, since items can share words. A cut
+    can bring two parts of another passage together, so changed texts are
+    searched again until nothing is found. Texts without benchmark passages,
+    null ones included, stay exactly as they are.
     """
-    for i, phrases in enumerate(phrase_blocks(benchmark)):
-        if i:
-            documents = materialize(documents, "benchmark-removed")
-        documents = documents.withColumn("text", _remove(phrases)("text"))
-    return documents
+    blocks = phrase_blocks(benchmark)
+    remove = _remove(next(blocks))
+    if next(blocks, None) is None:  # a single block is searched again within the task
+        return documents.withColumn("text", remove("text"))
+    clean, changed = [], documents.select(F.struct("*").alias("document"))
+    while not clean or not changed.isEmpty():
+        found = materialize(_with_found(changed, "document.text", benchmark), "benchmark-found")
+        hit = F.size("found.spans") > 0
+        clean.append(found.where(~hit).select("document.*"))
+        text = _cut(F.col("document.text"), F.col("found.spans"))
+        changed = found.where(hit).select(F.col("document").withField("text", text).alias("document"))
+    return reduce(DataFrame.unionAll, clean)
+
+
+def _cut(text: Column, spans: Column) -> Column:
+    @F.arrow_udf("string")
+    def cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([cut(t.as_py(), s.as_py()) for t, s in zip(texts, spans, strict=True)], pa.string())
+
+    return cut_all(text, spans)
 
 
 def _remove(phrases: Phrases):

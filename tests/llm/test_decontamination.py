@@ -76,6 +76,20 @@ def test_removal_leaves_nothing_and_keeps_clean_texts(tables):
     assert texts[10].startswith("start ") and texts[10].endswith("!")
 
 
+def test_removal_does_not_depend_on_blocks(spark, tables, monkeypatch):
+    rows, benchmark, docs, items = tables
+    first, shared, last = (" ".join(f"{w}{i}" for i in range(n)) for w, n in (("a", 12), ("s", 10), ("b", 12)))
+    nested = f"start {first[:17]} {shared} b0 b1 b2 {first[18:]} end"  # the first cut joins the parts of `first`
+    docs = docs.union(spark.createDataFrame([(50, f"start {first} {shared} b0 b1 b2 end", 7), (51, nested, 7)], docs.schema))
+    items = items.union(spark.createDataFrame([(30, f"{first} {shared}"), (31, f"{shared} {last}")], items.schema))
+    whole = sorted(remove_benchmark_text(docs, items).collect(), key=str)
+    blocks = decontamination.phrase_blocks
+    monkeypatch.setattr(decontamination, "phrase_blocks", lambda b: blocks(b, block_words=20))
+    parts = remove_benchmark_text(docs, items)
+    assert parts.columns == docs.columns and sorted(parts.collect(), key=str) == whole
+    assert [" ".join(r.text.split()) for r in whole if r.doc_id in (50, 51)] == ["start end"] * 2
+
+
 def test_empty_benchmark_and_no_documents(spark, tables):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert benchmark_overlap(tables[2], none).where("contaminated").count() == 0
