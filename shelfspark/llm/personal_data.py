@@ -87,6 +87,18 @@ def _octet(part: str) -> bool:
     return len(value) <= 3 and int(value or 0) <= 255
 
 
+def _accounts(text: str):
+    """Bank account numbers; words and numbers after one can look like more of it, so shorter ends are tried too."""
+    m = _IBAN.search(text)
+    while m:
+        start, end = m.span()
+        while end > start and not mod97(text[start:end]):
+            end = text.rfind(" ", start, end)
+        if end > start:
+            yield start, end
+        m = _IBAN.search(text, max(end, start + 1))
+
+
 def _numbers(text: str):
     for m in _IP.finditer(text):
         if all(map(_octet, m.groups())):
@@ -100,9 +112,6 @@ def _numbers(text: str):
         for m in _PHONE.finditer(text):
             if 9 <= len(_NOT_DIGITS.sub("", m[0])) <= 15:
                 yield "phone", m
-    for m in _IBAN.finditer(text):
-        if mod97(m[0]):
-            yield "iban", m
     for m in _NATIONAL.finditer(text):
         yield "national_id", m
 
@@ -119,6 +128,7 @@ def find_spans(text: str | None) -> list[Span]:
     found = [("email", *span) for span in _emails(text)]
     if _DIGIT.search(text):
         found += [(kind, m.start(), m.end()) for kind, m in _numbers(text)]
+        found += [("iban", *span) for span in _accounts(text)]
     scored = (Span(*x, _score(text, *x)) for x in found)
     return sorted((x for x in scored if x.score >= THRESHOLD), key=lambda x: (x.start, KINDS.index(x.kind)))
 

@@ -70,6 +70,14 @@ def test_context_decides_where_no_checksum_can():
     assert near.score > far.score
 
 
+def test_account_numbers_before_other_words():
+    # Example numbers of no real account.
+    for account in ("ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "BE68539007547034", "AT61 1904 3002 3457 3201", "NO93 8601 1117 947"):
+        for after in ("", " BIC", " BIC ABCD", " 2024 PAID IN FULL", f" {account}", " 12"):
+            found = [text[s.start : s.end] for text in [f"REF NR12 2024 {account}{after} x"] for s in find_spans(text) if s.kind == "iban"]
+            assert found == [account] * (2 if account in after else 1), (account, after)
+
+
 def test_masking(spark):
     assert mask("to a@b.cd, 10.0.0.1!") == "to [EMAIL], [IP]!"
     docs = spark.createDataFrame([(t, 1) for t in TEXTS], "text string, masked int")
