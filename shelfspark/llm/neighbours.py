@@ -3,8 +3,9 @@
 Distinct vectors are dealt to shards of bounded size, each with a graph of its
 own. Queries come in blocks of bounded size; every block searches every shard,
 and the best of all shards are kept. A coordinate added to each vector makes
-all equally long, so that the nearest by distance, which graphs can search,
-are those with the largest inner product.
+all of a shard equally long, so that the nearest by distance, which graphs can
+search, are those with the largest inner product. A shard holds vectors of
+similar length, since next to a far longer one all others look alike.
 """
 
 from __future__ import annotations
@@ -33,10 +34,10 @@ def _rows(column: pa.ChunkedArray, kind: type = np.float32) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def _level(vectors: np.ndarray, longest: float) -> np.ndarray:
-    """Vectors with the coordinate that makes them all `longest` long."""
-    rest = longest**2 - np.einsum("id,id->i", vectors, vectors, dtype=np.float64)
-    return np.column_stack((vectors, np.sqrt(np.maximum(rest, 0)).astype(np.float32)))
+def _level(vectors: np.ndarray) -> np.ndarray:
+    """Vectors with the coordinate that makes them all as long as the longest."""
+    squares = np.einsum("id,id->i", vectors, vectors, dtype=np.float64)
+    return np.column_stack((vectors, np.sqrt(squares.max() - squares)))
 
 
 def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20, beam: int = BEAM) -> DataFrame:
@@ -55,14 +56,21 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20, bea
     first = Window.partitionBy("vector").orderBy("vec_id")
     distinct = rows.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= k + 1)
     distinct = distinct.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-    distinct = materialize(distinct.withColumn("size", F.size("vector")), "distinct-vectors")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    count, longest = distinct.agg(F.count("*"), F.max(square)).first()
-    n_shards, longest = max(1, -(-count // SHARD_VECTORS)), float(np.sqrt(longest or 0.0))
-    shards = distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(n_shards)))
+    # Lengths of one band differ by a factor of two at most.
+    band = F.coalesce(F.round(F.log2(square) / 2).cast("int"), F.lit(0))
+    distinct = materialize(distinct.select("*", F.size("vector").alias("size"), band.alias("band")), "distinct-vectors")
+    bands, n_shards = [], 0
+    for length, count in distinct.groupBy("band").count().collect():
+        bands.append((length, n_shards, -(-count // SHARD_VECTORS)))
+        n_shards += bands[-1][2]
+    n_shards = max(1, n_shards)
+    bands = distinct.sparkSession.createDataFrame(bands, "band int, first bigint, parts bigint")
+    shard = F.col("first") + F.pmod(F.xxhash64("vector"), F.col("parts"))
+    shards = distinct.join(F.broadcast(bands), "band").select("vector", "ids", "size", shard.alias("shard"))
 
     def build(group: pa.Table) -> pa.Table:
-        edges = PrunedGraph(_level(_rows(group["vector"]), longest)).edges
+        edges = PrunedGraph(_level(_rows(group["vector"]))).edges
         nodes = pa.array(np.arange(len(edges)))
         return group.append_column("node", nodes).append_column("edges", pa.array(edges.tolist(), pa.list_(pa.int64())))
 
@@ -81,7 +89,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20, bea
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.list_(pa.int64()), pa.float64())], names)
         graph = graph.sort_by("node")
         vectors, points = _rows(graph["vector"]), _rows(asked["vector"])
-        index = PrunedGraph(_level(vectors, longest), _rows(graph["edges"], np.int64))
+        index = PrunedGraph(_level(vectors), _rows(graph["edges"], np.int64))
         found = index.search(np.column_stack((points, np.zeros(len(points)))), beam)
         row, at = np.nonzero(found >= 0)
         node = found[row, at]

@@ -24,7 +24,7 @@ class PrunedGraph:
     """Nearest vectors by Euclidean distance; `edges` has the node's own number where it has none."""
 
     def __init__(self, vectors: np.ndarray, edges: np.ndarray | None = None):
-        self.vectors = np.ascontiguousarray(vectors, np.float32)
+        self.vectors = np.ascontiguousarray(vectors, np.float64)
         self.squares = np.einsum("id,id->i", self.vectors, self.vectors)
         self.edges = edges if edges is not None else np.repeat(np.arange(len(vectors))[:, None], EDGES, axis=1)
         # Node 0 is where searches start.
@@ -40,10 +40,10 @@ class PrunedGraph:
 
     def search(self, points: np.ndarray, beam: int) -> np.ndarray:
         """The `beam` nearest nodes found for each point, nearest first; -1 where there are fewer."""
-        points, rows = np.asarray(points, np.float32), np.arange(len(points))[:, None]
+        points, rows = np.asarray(points, np.float64), np.arange(len(points))[:, None]
         seen = np.zeros((len(points), len(self.vectors) + 1), bool)  # the last column stands for no node
         nodes = np.full((len(points), beam), -1)
-        far = np.full((len(points), beam), np.inf, np.float32)
+        far = np.full((len(points), beam), np.inf)
         opened = np.ones((len(points), beam), bool)
         nodes[:, 0], opened[:, 0], seen[:, [0, -1]] = 0, False, True
         far[:, 0] = self._far(nodes[:, :1], points)[:, 0]
@@ -60,7 +60,7 @@ class PrunedGraph:
             row, at = np.nonzero(fresh)
             node = new[row, at]
             seen[row, node] = True
-            new_far = np.full(new.shape, np.inf, np.float32)
+            new_far = np.full(new.shape, np.inf)
             new_far[row, at] = self.squares[node] - 2 * np.einsum("id,id->i", self.vectors[node], points[row])
             all_far = np.hstack((far, new_far))
             nearest = np.argsort(all_far, axis=1, kind="stable")[:, :beam]

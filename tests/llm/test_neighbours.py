@@ -31,6 +31,18 @@ def test_recall_over_several_shards(spark, monkeypatch):
     assert np.mean([len(set(got[q]) & set(expected[q])) / 20 for q in expected]) >= 0.9
 
 
+def test_one_long_vector_hides_no_neighbours(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(2000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[7] *= 10_000
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found, expected = nearest_neighbours(df, F.col("vec_id") % 10 == 0, k=20).collect(), exact(rows, 20)
+    got = {q: {r.vec_id for r in found if r.query_id == q} for q in expected}
+    assert np.mean([len(got[q] & set(expected[q])) / 20 for q in expected]) >= 0.9
+
+
 def test_copies_odd_vectors_and_few_candidates(spark):
     nan, inf = float("nan"), float("inf")
     good = [(i, [1.0, float(i % 3), 0.5]) for i in range(60)]
