@@ -12,6 +12,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.session import materialize
+
+
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows written in ranges of `order` that hold about as many rows each: adds `_part`, which rises along `order`.
+
+    Spark cuts the ranges at sampled quantiles, so gaps and dense places in the
+    values do not matter. Rows that are equal in all of `order` share a range.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranges")
+
+
+def with_positions(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add `position`, a row's number from 0 among those of its group in order, and `group_size`.
+
+    A group with a large part of all rows is numbered range by range, from the
+    sizes of the ranges before. A null group is a group of its own.
+    """
+    ranged = in_ranges(rows, group, *order)
+    sizes = ranged.groupBy(F.col(group).alias("_of"), F.col("_part").alias("_in")).agg(F.count("*").alias("n"))
+    whole = Window.partitionBy("_of")
+    starts = sizes.select(
+        "_of", "_in", (F.sum("n").over(whole.orderBy("_in")) - F.col("n")).alias("_start"), F.sum("n").over(whole).alias("group_size")
+    )
+    nth = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order))
+    same = F.col(group).eqNullSafe(F.col("_of")) & (F.col("_part") == F.col("_in"))
+    numbered = ranged.withColumn("_nth", nth).join(starts, same)
+    return numbered.withColumn("position", F.col("_start") + F.col("_nth") - 1).drop("_of", "_in", "_part", "_start", "_nth")
+
 
 def value_changes(df: DataFrame, key: str, order: list[str], value: str, bucket: Column) -> DataFrame:
     """Rows whose value differs from the previous row of the same key.
