@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import decontamination, language, mixing, near_duplicates, neighbours, page_text, quality, toxicity
+from shelfspark.llm import decontamination, divergence, language, mixing, near_duplicates, neighbours, page_text, quality, toxicity
 from shelfspark.llm import personal_data as pii
 from shelfspark.llm.training import fold
 
@@ -72,3 +72,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth vector."""
     return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How differently the sources of each language use its words."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
