@@ -64,10 +64,23 @@ def typed_stored_catalog(stored: DataFrame) -> DataFrame:
 
 
 def plain_number(col: Column) -> Column:
-    """A number as plain decimal text: no exponent, no trailing zeros."""
-    d = col.cast("string").try_cast("decimal(38,18)").cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(d, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.when(col.isNotNull(), stripped)
+    """A number as plain decimal text: no exponent, no trailing zeros; null if it is not finite.
+
+    The digits are those of the number's own text, with the point moved by its exponent.
+    """
+    text = col.cast("double").cast("string")
+    whole, fraction = (F.regexp_extract(text, r"^-?([0-9]+)\.([0-9]+)", n) for n in (1, 2))
+    digits, exponent = F.concat(whole, fraction), F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    point = F.length(whole) + exponent
+    zeros = F.repeat(F.lit("0"), F.greatest(-point, point - F.length(digits), F.lit(0)))
+    moved = (
+        F.when(point <= 0, F.concat(F.lit("0."), zeros, digits))
+        .when(point >= F.length(digits), F.concat(digits, zeros))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits))))
+    )
+    plain = F.when(exponent.isNull(), text).otherwise(F.concat(F.when(text.startswith("-"), "-").otherwise(""), moved))
+    stripped = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.when(text.rlike("^-?[0-9]"), stripped)
 
 
 def volume_label(volume: Column, source: Column) -> Column:
@@ -170,17 +183,3 @@ def evolve_schema(df: DataFrame, target=S.STORED) -> DataFrame:
             for f in target.fields
         ]
     )
-
-
-def evolve_table(spark, table: str, target=S.STORED) -> list[str]:
-    """Add the layout's missing columns to a catalogue table; safe to repeat.
-
-    Only columns the table lacks are added (adding an existing one fails),
-    as nullable columns of the layout's type. Returns the added names.
-    """
-    have = {c.lower() for c in spark.table(table).columns}
-    missing = [f for f in target.fields if f.name.lower() not in have]
-    if missing:
-        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in missing)
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
-    return [f.name for f in missing]

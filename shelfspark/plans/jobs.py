@@ -467,7 +467,7 @@ def catalog_diff(spark, folder):
 
 def migrate_legacy_catalog(spark, folder):
     """Create the catalogue table if absent, then add the legacy dump to it in its layout."""
-    from shelfspark.sources.sinks import migrate_catalog
+    from shelfspark.sources.tables import migrate_catalog
 
     return migrate_catalog(spark, _shop(spark, folder).legacy(), work_path(spark, "catalog-table"))
 

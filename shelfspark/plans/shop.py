@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark import schema as S
 from shelfspark.functions.urls import is_product_url
 from shelfspark.operators import captures as C
 from shelfspark.operators import catalog as K
@@ -24,6 +25,7 @@ from shelfspark.operators.fields import DEFAULT_REGION, DEFAULT_SUPPLIER
 from shelfspark.plans.records import product_records
 from shelfspark.session import INPUT_PARTITIONS, configure, materialize
 from shelfspark.sources import captures as src
+from shelfspark.sources.tables import read_products
 
 
 @dataclass
@@ -69,10 +71,12 @@ class Shop:
         return src.read_seeds(self.spark, self.seeds_path)
 
     def stored(self) -> DataFrame:
-        return src.read_stored(self.spark, self.stored_path)
+        """The product database table as dumped (22 text-and-number columns)."""
+        return read_products(self.spark, self.stored_path, S.STORED)
 
     def legacy(self) -> DataFrame:
-        return src.read_legacy(self.spark, self.legacy_path)
+        """An older dump of the product table, before all columns were added."""
+        return read_products(self.spark, self.legacy_path, S.LEGACY)
 
     def catalog(self) -> DataFrame:
         """The stored table in the typed catalogue layout."""

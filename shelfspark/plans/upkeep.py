@@ -16,7 +16,7 @@ from shelfspark.plans.jobs import COMPLETENESS_FIELDS, is_filled
 from shelfspark.plans.records import product_records
 from shelfspark.plans.shop import Shop
 from shelfspark.session import work_path
-from shelfspark.sources.sinks import create_catalog
+from shelfspark.sources.tables import add_columns, create_table, read_table
 
 log = logging.getLogger("shelfspark")
 
@@ -121,8 +121,8 @@ def product_breadcrumbs(spark: SparkSession, folder: str) -> DataFrame:
 def restore_legacy_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Unite the stored catalogue with products that only the older dump holds.
 
-    Restored rows keep their values; the columns that the dump lacks are read
-    from the product's page, where there is one. Of rows that share a url, the
+    Restored rows keep their values; what the dump lacks of the columns added
+    since, or left null in them, is read from the product's page, where there is one. Of rows that share a url, the
     one with the greatest id counts. Rows without url are written to a table
     of their own beside the result.
     """
@@ -135,14 +135,17 @@ def restore_legacy_catalog(spark: SparkSession, folder: str) -> DataFrame:
     stored = newest(shop.stored())
     old = shop.legacy().join(stored.select("url"), "url", "left_anti").join(stored.select("id"), "id", "left_anti")
     old = newest(old)
-    pages = K.catalog_projection(shop.records(old)).select("url", *S.ADDED_COLUMNS)
-    restored = old.join(pages, "url", "left")
+    pages = K.catalog_projection(shop.records(old)).select("url", F.struct(*S.ADDED_COLUMNS).alias("page"))
+    known = K.evolve_schema(old).join(pages, "url", "left")
+    added = [F.coalesce(c, f"page.{c}").alias(c) for c in S.ADDED_COLUMNS]
+    restored = known.select(*S.LEGACY_COLUMNS, *added)
     out = work_path(spark, "restored-catalog")
-    create_catalog(spark, f"{out}/table")
+    create_table(spark, f"{out}/table")
+    add_columns(spark, f"{out}/table")
     united = stored.select(*S.DB_COLUMNS).unionByName(restored.select(*S.DB_COLUMNS))
     united.write.mode("append").parquet(f"{out}/table")
     nameless = [t.filter("url is null").select("id", F.lit(name).alias("source")) for name, t in (("stored", shop.stored()), ("legacy", shop.legacy()))]
     nameless[0].union(nameless[1]).write.parquet(f"{out}/quarantine")
-    saved = spark.read.parquet(f"{out}/table")
+    saved = read_table(spark, f"{out}/table")
     log.info("saved %d rows to %s", saved.count(), f"{out}/table")
     return saved

@@ -60,16 +60,6 @@ def read_seeds(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, S.SEEDS)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The product database table as dumped (22 text-and-number columns)."""
-    return read_declared(spark, path, S.STORED)
-
-
-def read_legacy(spark: SparkSession, path: str) -> DataFrame:
-    """An older dump of the product table, before columns were added."""
-    return read_declared(spark, path, S.LEGACY)
-
-
 def scan_html_files(spark: SparkSession, path: str, base_url: str | None = None) -> DataFrame:
     """Saved HTML files below `path` as pages: (url, html), decoded as UTF-8.
 
