@@ -16,6 +16,7 @@ from shelfspark.plans.jobs import COMPLETENESS_FIELDS, is_filled
 from shelfspark.plans.records import product_records
 from shelfspark.plans.shop import Shop
 from shelfspark.session import work_path
+from shelfspark.sources.postgres import write_load
 from shelfspark.sources.tables import add_columns, create_table, read_table
 
 log = logging.getLogger("shelfspark")
@@ -149,3 +150,10 @@ def restore_legacy_catalog(spark: SparkSession, folder: str) -> DataFrame:
     saved = read_table(spark, f"{out}/table")
     log.info("saved %d rows to %s", saved.count(), f"{out}/table")
     return saved
+
+
+def postgres_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Save new products for the PostgreSQL table: the lines of a bulk load, written beside the script that applies it."""
+    shop = Shop.from_folder(spark, folder)
+    new = K.new_products(shop.listings(), shop.stored())
+    return write_load(K.enrich_listing(new, shop.records(new)), work_path(spark, "postgres-load")).lines
