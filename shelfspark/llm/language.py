@@ -10,7 +10,6 @@ bounded sample of labelled texts and is a few kilobytes large.
 from __future__ import annotations
 
 import pickle
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,6 @@ STRIDE = WINDOW - REACH + 1  # so that every run of REACH bytes is whole in some
 BATCH = 128
 EPOCHS, RATE = 4, 0.01
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class ByteNetwork:
@@ -89,6 +87,11 @@ class ByteNetwork:
         }
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter of any script; digits, fractions and powers are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 def windows_of(text: bytes) -> np.ndarray:
     """A text's bytes, A-Z lower-cased, as rows of WINDOW that overlap by REACH - 1; zeros fill the last."""
     n = max(1, -(-(len(text) - REACH + 1) // STRIDE))
@@ -115,7 +118,7 @@ def fit_language(documents: DataFrame, use: Column | None = None) -> ByteNetwork
         rng, examples, labels = np.random.default_rng(2), [], []
         for batch in batches:
             for text, lang in zip(batch["text"], batch["label"], strict=True):
-                if _LETTER.search(text.as_py() or ""):
+                if has_letter(text.as_py()):
                     examples.append(_example(text.as_py().encode(), rng))
                     labels.append(lang.as_py())
         languages, known = np.unique(np.array(labels, object), return_inverse=True)
@@ -144,7 +147,7 @@ def language(text: Column, network: ByteNetwork) -> Column:
     """
 
     def read(texts: list[str | None]) -> Iterator[dict]:
-        known = [i for i, t in enumerate(texts) if network.languages and _LETTER.search(t or "")]
+        known = [i for i, t in enumerate(texts) if network.languages and has_letter(t)]
         rows = [windows_of(texts[i].encode()) for i in known]
         starts = np.cumsum([0] + [len(r) for r in rows])
         out = [{"lang": UNDETERMINED, "score": 0.0} for _ in texts]

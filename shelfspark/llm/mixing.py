@@ -61,18 +61,22 @@ def leaf_budgets(
     """Tokens that each leaf of the tree is to supply: `leaves` with a column budget.
 
     `leaves` has a column for each level, and tokens. `budget` is a multiple of
-    all tokens.
+    all tokens. Leaves below a node with factor 0 are left out from the start,
+    so that no ancestor gets budget for what they could hold.
     """
     leaves = leaves.withColumn("root", F.lit(0))
     budgets = leaves.groupBy("root").agg((F.sum("tokens") * F.lit(float(budget))).alias("budget"))
+    factor = {level: F.lit(1.0) for level in levels}
+    for level, given in factors.items():
+        if given:
+            known = F.create_map(*[F.lit(x) for name, by in given.items() for x in (name, float(by))])
+            factor[level] = F.coalesce(F.try_element_at(known, F.col(level)), F.lit(1.0))
+            leaves = leaves.where(factor[level] > 0)
     for depth, level in enumerate(levels):
         parent = ["root", *levels[:depth]]
-        weight = F.pow(F.col("tokens").cast("double"), F.lit(smoothing))
-        if factors.get(level):
-            known = F.create_map(*[F.lit(x) for pair in factors[level].items() for x in pair])
-            weight = weight * F.coalesce(F.try_element_at(known, F.col(level)), F.lit(1.0))
+        weight = F.pow(F.col("tokens").cast("double"), F.lit(smoothing)) * factor[level]
         nodes = leaves.groupBy(*parent, level).agg(F.sum("tokens").alias("tokens"))
-        nodes = nodes.withColumn("capacity", F.col("tokens") * max_epochs).withColumn("weight", weight).where("weight > 0")
+        nodes = nodes.withColumn("capacity", F.col("tokens") * max_epochs).withColumn("weight", weight)
         budgets = share_out(nodes.join(budgets, parent), parent).select(*parent, level, "budget")
     return leaves.join(budgets, ["root", *levels]).drop("root")
 

@@ -70,11 +70,12 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20, bea
     shards = distinct.join(F.broadcast(bands), "band").select("vector", "ids", "size", shard.alias("shard"))
 
     def build(group: pa.Table) -> pa.Table:
-        edges = PrunedGraph(_level(_rows(group["vector"]))).edges
-        nodes = pa.array(np.arange(len(edges)))
-        return group.append_column("node", nodes).append_column("edges", pa.array(edges.tolist(), pa.list_(pa.int64())))
+        index = PrunedGraph(_level(_rows(group["vector"])))
+        nodes = np.arange(len(index.edges))
+        group = group.append_column("node", pa.array(nodes)).append_column("start", pa.array(np.isin(nodes, index.starts)))
+        return group.append_column("edges", pa.array(index.edges.tolist(), pa.list_(pa.int64())))
 
-    graph_columns = "vector array<float>, ids array<bigint>, size int, shard bigint, node bigint, edges array<bigint>"
+    graph_columns = "vector array<float>, ids array<bigint>, size int, shard bigint, node bigint, start boolean, edges array<bigint>"
     graphs = materialize(shards.groupBy("shard", "size").applyInArrow(build, graph_columns), "vector-graphs")
 
     queries = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "vector", F.size("vector").alias("size"))
@@ -89,7 +90,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20, bea
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.list_(pa.int64()), pa.float64())], names)
         graph = graph.sort_by("node")
         vectors, points = _rows(graph["vector"]), _rows(asked["vector"])
-        index = PrunedGraph(_level(vectors), _rows(graph["edges"], np.int64))
+        index = PrunedGraph(_level(vectors), _rows(graph["edges"], np.int64), np.flatnonzero(graph["start"]))
         found = index.search(np.column_stack((points, np.zeros(len(points)))), beam)
         row, at = np.nonzero(found >= 0)
         node = found[row, at]

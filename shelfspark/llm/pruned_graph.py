@@ -5,6 +5,11 @@ the graph so far proposes neighbours; pruning then keeps the nearest one, drops
 all that are much nearer to it than to the new vector, and goes on with the
 next, so that the edges that stay lead in different directions. Edges back are
 added and pruned alike. All searches of a batch advance together.
+
+Vectors in tight clusters find their neighbours at home, so that no edge leads
+from one cluster to another. Searches therefore start from nodes that are far
+apart from each other, of which every cluster has one, and from a node of every
+part of the graph that edges don't lead to from there.
 """
 
 from __future__ import annotations
@@ -16,23 +21,56 @@ EDGES = 32
 RELAX = 1.2
 BUILD_BEAM = 64
 BATCH = 512
+# Nodes far apart from which searches start.
+STARTS = 256
 # Nodes of each search that are opened at a time.
 OPEN = 4
 
 
 class PrunedGraph:
-    """Nearest vectors by Euclidean distance; `edges` has the node's own number where it has none."""
+    """Nearest vectors by Euclidean distance.
+
+    `edges` has the node's own number where it has none; `starts` are the nodes
+    where searches start. Both are built unless they are given.
+    """
 
-    def __init__(self, vectors: np.ndarray, edges: np.ndarray | None = None):
+    def __init__(self, vectors: np.ndarray, edges: np.ndarray | None = None, starts: np.ndarray | None = None):
         self.vectors = np.ascontiguousarray(vectors, np.float64)
         self.squares = np.einsum("id,id->i", self.vectors, self.vectors)
-        self.edges = edges if edges is not None else np.repeat(np.arange(len(vectors))[:, None], EDGES, axis=1)
-        # Node 0 is where searches start.
-        if edges is None:
-            done, size = 0, BATCH // 4
-            while done < len(vectors):
-                self._insert(np.arange(done, min(len(vectors), done + size)), done)
-                done, size = done + size, min(BATCH, 2 * size)
+        if edges is not None:
+            self.edges, self.starts = edges, starts
+            return
+        self.edges = np.repeat(np.arange(len(vectors))[:, None], EDGES, axis=1)
+        self.starts = self._spread_out()
+        queue = np.concatenate((self.starts, np.setdiff1d(np.arange(len(vectors)), self.starts)))
+        done, size = 0, len(self.starts)
+        while done < len(vectors):
+            self._insert(queue[done : done + size], done)
+            done, size = done + size, min(BATCH, 2 * size)
+        self._reach_all()
+
+    def _spread_out(self) -> np.ndarray:
+        """Up to STARTS nodes, each the farthest from all before it."""
+        starts, far = [0], np.full(len(self.vectors), np.inf)
+        while len(starts) < min(STARTS, len(self.vectors)):
+            far = np.minimum(far, self.squares - 2 * self.vectors @ self.vectors[starts[-1]] + self.squares[starts[-1]])
+            far[starts[-1]] = -np.inf
+            starts.append(int(far.argmax()))
+        return np.array(starts)
+
+    def _reach_all(self) -> None:
+        """Start from a node of each part of the graph that no search would reach, too."""
+        reached, more, new = np.zeros(len(self.vectors), bool), [], self.starts
+        while True:
+            while len(new):
+                reached[new] = True
+                new = np.unique(self.edges[new])
+                new = new[~reached[new]]
+            if reached.all():
+                break
+            new = np.array([reached.argmin()])
+            more.append(new)
+        self.starts = np.concatenate((self.starts, *more))
 
     def _far(self, nodes: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Squared distances of each row's nodes to its point, less the square of the point."""
@@ -45,8 +83,11 @@ class PrunedGraph:
         nodes = np.full((len(points), beam), -1)
         far = np.full((len(points), beam), np.inf)
         opened = np.ones((len(points), beam), bool)
-        nodes[:, 0], opened[:, 0], seen[:, [0, -1]] = 0, False, True
-        far[:, 0] = self._far(nodes[:, :1], points)[:, 0]
+        seen[:, [*self.starts, -1]] = True
+        first = self.squares[self.starts] - 2 * points @ self.vectors[self.starts].T
+        nearest = np.argsort(first, axis=1, kind="stable")[:, :beam]
+        n = nearest.shape[1]
+        nodes[:, :n], far[:, :n], opened[:, :n] = self.starts[nearest], first[rows, nearest], False
         while not opened.all():
             turn = ~opened & (np.cumsum(~opened, axis=1) <= OPEN)
             opened |= turn

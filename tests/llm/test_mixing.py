@@ -81,3 +81,11 @@ def test_factors_and_empty_tables(spark, levels):
     drawn = mix_sources(docs, levels, factors={"lang": {"de": 0.0}})
     assert {r.lang for r in drawn.collect()} == {"en"}
     assert mix_sources(docs.limit(0), levels).count() == 0
+
+
+def test_budget_of_a_source_left_out_goes_to_the_others(spark, levels):
+    sizes = {("de", "big"): 80, ("de", "small"): 20, ("en", "web"): 100}
+    rows = [(i, "a b", *leaf) for leaf, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    drawn = mix_sources(docs, levels, budget=0.5, max_epochs=1, factors={"source": {"big": 0}}).groupBy("lang").count()
+    assert {r.lang: r["count"] for r in drawn.collect()} == {"de": 20, "en": 80}

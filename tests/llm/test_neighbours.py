@@ -1,10 +1,12 @@
 """Nearest neighbours against exact search."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.llm import neighbours
 from shelfspark.llm.neighbours import nearest_neighbours
+from shelfspark.llm.pruned_graph import PrunedGraph
 
 
 def exact(rows, k):
@@ -55,3 +57,18 @@ def test_copies_odd_vectors_and_few_candidates(spark):
     few = nearest_neighbours(df.where("vec_id < 3"), F.col("vec_id") == 0, k=20).collect()
     assert sorted(r.vec_id for r in few) == [1, 2]
     assert nearest_neighbours(df.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+@pytest.mark.parametrize(("clusters", "skew"), [(3, 0), (8, 0), (30, 1.5), (300, 1.5)])
+def test_tight_clusters_are_all_found(clusters, skew):
+    """Every edge stays within its cluster, and the sizes of clusters may differ by far."""
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(clusters, 64))
+    centres /= np.linalg.norm(centres, axis=1)[:, None]
+    sizes = np.arange(1, clusters + 1) ** -float(skew)
+    vectors = centres[rng.choice(clusters, 4000, p=sizes / sizes.sum())] + 0.02 * rng.normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    found = PrunedGraph(vectors).search(vectors[::10], neighbours.BEAM)[:, :21]
+    true = np.argsort(-(vectors[::10] @ vectors.T), axis=1)[:, :21]
+    hits = [len(set(f) & set(t)) for f, t in zip(found.tolist(), true.tolist(), strict=True)]
+    assert np.mean(hits) / 21 >= 0.95 and min(hits) > 1

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.llm.language import fit_language, language, windows_of
+from shelfspark.llm.language import fit_language, has_letter, language, windows_of
 from shelfspark.llm.quality import drop_low_quality, fit_quality, isotonic, quality_score
 from shelfspark.llm.toxicity import fit_toxicity, toxicity_score
 from shelfspark.llm.training import fold, labelled_sample
@@ -91,3 +91,8 @@ def test_samples_are_bounded_and_repeatable(corpus):
     docs, labels = corpus
     first, again = (labelled_sample(docs, labels, "toxic", docs=50).collect() for _ in range(2))
     assert len(first) == 50 and sorted(first) == sorted(again)
+
+
+def test_numerals_are_no_letters():
+    found = {"½ 12² ٣ Ⅳ_": False, "": False, None: False, "7 é": True, "漢": True, "a": True}
+    assert {text: has_letter(text) for text in found} == found
