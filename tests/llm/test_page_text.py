@@ -1,5 +1,7 @@
 """Main text of small pages written for the tests."""
 
+import time
+
 from shelfspark.llm.page_text import extract_text, main_text
 
 
@@ -31,6 +33,44 @@ def test_marked_wrappers_keep_the_article():
         assert main_text(page, set()) == "Title\nWords"
 
 
+def test_layouts_without_an_article_element():
+    words = "Words of the text that the page is for. " * 3
+    for page in [
+        f'<div class="content-sidebar-wrap"><div id="content"><h1>Title</h1><p>{words}</div><aside>no</aside></div>',
+        f"<form id=page><nav>no</nav><div><h1>Title</h1><p>{words}</div><footer>no</footer></form>",
+        f"<h1>Title</h1><p>{words}</p><div class=ad>no</div><form><p>no</form>",
+        f"<head><title>no</title><body><h1>Title</h1><p>{words}",
+    ]:
+        assert main_text(page, set()) == f"Title\n{words.strip()}"
+
+
+def test_articles_that_are_comments_or_teasers():
+    aside = "<aside><article><h2>no</h2></article></aside>"
+    comments = '<section id="comments"><article class="comment">no</article><article>no</article></section>'
+    assert main_text(f"<article>Text</article>{aside}{comments}", set()) == "Text"
+    assert main_text(f"<div><p>Text that is longer than comments</div>{aside}{comments}", set()) == "Text that is longer than comments"
+    assert main_text('<article class="post comments-open"><p>Text</p></article><footer>no</footer>', set()) == "Text"
+
+
+def test_long_and_broken_pages_take_time_in_proportion():
+    for page in ["<div>" * 100_000 + "x", "<b>x" + "</i>" * 100_000, "<b><p>" * 50_000 + "x", "<div class=menu>" * 50_000 + "x", "<article>x" * 50_000]:
+        start = time.process_time()
+        main_text(page, set())
+        assert time.process_time() - start < 5
+
+
+def test_boxes_with_changing_words_recur_by_their_shape(spark):
+    """Nothing in the markup of menu and foot says what they are, and their words and number of links differ."""
+    def page(i):
+        links = "".join(f"<li><a href=/{i}/{n}>link {i} {n}</a></li>" for n in range(1 + i % 4))
+        body = "<h2>Ingredients</h2>" + f"<p>Recipe {i} is made of many good things.</p>" * (2 + i % 3)
+        return f"<body><div class=a1><ul>{links}</ul></div><div class=b><h1>Dish {i}</h1>{body}</div><div class=c>Page {i} of 12</div></body>"
+
+    pages = spark.createDataFrame([(i, f"https://a.example/{i}", page(i)) for i in range(12)], "page_id bigint, url string, html string")
+    text = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert text == {i: "\n".join([f"Dish {i}", "Ingredients", *[f"Recipe {i} is made of many good things."] * (2 + i % 3)]) for i in range(12)}
+
+
 def test_templates_recur_on_many_pages_of_a_host(spark):
     box = "<div><p>Call us today</p><p>Open 9-5</p></div>"  # nothing in its markup says that it is a template
     rows = [
