@@ -23,6 +23,7 @@ import html
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,8 @@ from shelfspark.session import materialize
 # An element is part of a host's template if it recurs on so many different
 # pages of the host, however many pages the host has.
 TEMPLATE_PAGES = 10
+# Most recurring elements, 8 bytes each, that are sent to every task.
+HELD_TEMPLATES = 1_000_000
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript template iframe".split())
@@ -233,30 +236,37 @@ def main_text(source: str | None, template: set[int]) -> str:
     return text_of(without_templates(*parse(source or ""), template))
 
 
+def _keys(host: str, elements: list[Element], pieces: list[str | None]) -> dict[int, int]:
+    """The hashes of all elements with text that may be a template, by a key that differs from host to host."""
+    text = _sizes(pieces, [])
+    held = [e for e in elements if text[e.end] > text[e.start] and e.tag in _BLOCKS and e.tag not in _PAGE]
+    hashes = {e.content for e in held} | {e.shape for e in held if e.tag in _BOXES}
+    return {_signed(xxhash.xxh64_intdigest(host, h)): h for h in hashes}
+
+
 def _signed(digest: int) -> int:
     return digest - (1 << 64) if digest >> 63 else digest
 
 
-def _elements(source: Column) -> Column:
-    """Both hashes of the elements of a page that hold text, and a hash of its text outside of marked ones."""
+def _elements(source: Column, host: Column) -> Column:
+    """Keys of the elements of a page, and a hash of its text outside of marked ones."""
 
     @F.arrow_udf("struct<content: bigint, elements: array<bigint>>")
-    def read(pages: pa.Array) -> pa.Array:
+    def read(pages: pa.Array, hosts: pa.Array) -> pa.Array:
         out = []
-        for page in pages:
+        for page, host in zip(pages, hosts, strict=True):
             pieces, elements = parse(page.as_py() or "")
-            text = _sizes(pieces, [])
-            held = [e for e in elements if text[e.end] > text[e.start] and e.tag in _BLOCKS and e.tag not in _PAGE]
-            hashes = {_signed(e.content) for e in held} | {_signed(e.shape) for e in held if e.tag in _BOXES}
+            keys = _keys(host.as_py(), elements, pieces)
             own = text_of(without_templates(pieces, elements, set()))
-            out.append({"content": _signed(xxhash.xxh64_intdigest(own)), "elements": sorted(hashes)})
+            out.append({"content": _signed(xxhash.xxh64_intdigest(own)), "elements": sorted(keys)})
         return pa.array(out, pa.struct([("content", pa.int64()), ("elements", pa.list_(pa.int64()))]))
 
-    return read(source)
+    return read(source, host)
 
 
 def host_of(url: Column) -> Column:
-    return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
+    """Host of a url in lower case; empty for null and where there is none."""
+    return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
 def _page_key() -> Column:
@@ -264,35 +274,48 @@ def _page_key() -> Column:
     return F.xxhash64("page_id", "url").alias("page")
 
 
-def page_templates(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """What each page has of its host's template, if anything: page, template (array of element hashes).
+def host_templates(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> tuple[DataFrame, DataFrame]:
+    """Elements that recur on `template_pages` pages of their host: (element), and those of each page: (page, elements).
 
     Pages with the same text count once, so copies of one article are no template.
     """
-    found = pages.select(_page_key(), host_of(F.col("url")).alias("host"), _elements(F.col("html")).alias("found"))
-    found = materialize(found.select("page", "host", "found.*"), "page-elements")
-    elements = found.select("host", "content", F.explode("elements").alias("element")).distinct()
-    counted = elements.groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= template_pages)
-    # Written first, so that Spark knows whether it is small enough to broadcast.
-    recurring = materialize(counted.select("host", "element"), "recurring-elements")
-    held = found.select("page", "host", F.explode("elements").alias("element")).join(recurring, ["host", "element"])
-    return held.groupBy("page").agg(F.collect_set("element").alias("template"))
+    found = pages.select(_page_key(), _elements(F.col("html"), host_of(F.col("url"))).alias("found"))
+    found = materialize(found.select("page", "found.*"), "page-elements")
+    elements = found.select("content", F.explode("elements").alias("element")).distinct()
+    counted = elements.groupBy("element").agg(F.count("*").alias("n")).where(F.col("n") >= template_pages)
+    return materialize(counted.select("element"), "recurring-elements"), found.select("page", "elements")
 
 
 def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """Main text of every page (page_id, url, html): page_id, url, text, n_chars.
 
     A page with no html or no main text has an empty text. Pages without a host
-    in their url are taken for one site. Page sources are shuffled only
-    if the template elements of all pages are too large for Spark to broadcast.
+    in their url are taken for one site. Up to HELD_TEMPLATES recurring elements
+    are sent to all tasks; beyond that each page is joined with its own ones,
+    for which page sources are shuffled.
     """
-    templates = materialize(page_templates(pages, template_pages), "page-templates")
+    recurring, found = host_templates(pages, template_pages)
+    columns = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), _page_key())
+    if recurring.count() <= HELD_TEMPLATES:
+        held = np.sort(recurring.toArrow()["element"].to_numpy())
+        joined = columns.withColumn("template", F.lit(None).cast("array<bigint>"))
+    else:
+        held = np.zeros(0, np.int64)
+        each = found.select("page", F.explode("elements").alias("element")).join(recurring, "element")
+        joined = columns.join(materialize(each.groupBy("page").agg(F.collect_set("element").alias("template")), "page-templates"), "page", "left")
 
     @F.arrow_udf("string")
-    def text(sources: pa.Array, template: pa.Array) -> pa.Array:
-        drop = ({d % (1 << 64) for d in t.as_py() or ()} for t in template)
-        return pa.array([main_text(s.as_py(), d) for s, d in zip(sources, drop, strict=True)], pa.string())
-
-    joined = pages.select("page_id", "url", "html", _page_key()).join(templates, "page", "left")
-    out = joined.select("page_id", "url", text("html", "template").alias("text"))
+    def text(sources: pa.Array, hosts: pa.Array, templates: pa.Array) -> pa.Array:
+        out = []
+        for source, host, template in zip(sources, hosts, templates, strict=True):
+            pieces, elements = parse(source.as_py() or "")
+            keys = _keys(host.as_py(), elements, pieces)
+            known = set(template.as_py() or ())
+            if len(held) and keys:
+                own = np.array(list(keys))
+                known.update(own[held[np.minimum(np.searchsorted(held, own), len(held) - 1)] == own].tolist())
+            out.append(text_of(without_templates(pieces, elements, {h for key, h in keys.items() if key in known})))
+        return pa.array(out, pa.string())
+
+    out = joined.select("page_id", "url", text("html", "host", "template").alias("text"))
     return out.withColumn("n_chars", F.length("text").cast("long"))

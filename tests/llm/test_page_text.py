@@ -2,6 +2,9 @@
 
 import time
 
+import pytest
+
+from shelfspark.llm import page_text
 from shelfspark.llm.page_text import extract_text, main_text
 
 
@@ -59,8 +62,11 @@ def test_long_and_broken_pages_take_time_in_proportion():
         assert time.process_time() - start < 5
 
 
-def test_boxes_with_changing_words_recur_by_their_shape(spark):
+@pytest.mark.parametrize("held", [page_text.HELD_TEMPLATES, 0])
+def test_boxes_with_changing_words_recur_by_their_shape(spark, monkeypatch, held):
     """Nothing in the markup of menu and foot says what they are, and their words and number of links differ."""
+    monkeypatch.setattr(page_text, "HELD_TEMPLATES", held)
+
     def page(i):
         links = "".join(f"<li><a href=/{i}/{n}>link {i} {n}</a></li>" for n in range(1 + i % 4))
         body = "<h2>Ingredients</h2>" + f"<p>Recipe {i} is made of many good things.</p>" * (2 + i % 3)
