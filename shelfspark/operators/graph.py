@@ -8,6 +8,8 @@ number of rounds.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,63 +62,30 @@ def pagination_chain(heads: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pages of each listing chain: (head_url, url, page_no).
 
     A chain follows each page's next link while its target has a usable
-    capture and is not already in the chain. Sequences are built by pointer
-    doubling over all pages at once: each round appends, for every
-    unfinished page, the sequence already known for the page its sequence
-    currently ends before, so a chain of n pages needs about log2(n) rounds
-    rather than n.
+    capture and is not already in the chain. With the first n pages of every
+    chain and jumps of n, 2n and 3n pages, one join gives the next 3n pages. A
+    page that a loop comes back to keeps its first number, and chains end when
+    a round finds nothing new, so n pages take about log4(n) rounds.
     """
-    urls = nodes.select(F.col("url").alias("target"))
-    step = nodes.select("url", "next_url").join(
-        urls, F.col("next_url") == F.col("target"), "left"
-    ).select("url", F.col("target").alias("jump"))
-    state = step.select(
-        "url",
-        F.array("url").alias("seq"),
-        "jump",
-        (F.col("jump").isNull() | (F.col("jump") == F.col("url"))).alias("done"),
-    ).withColumn("jump", F.when(~F.col("done"), F.col("jump")))
-    state = materialize(state, "chain-state")
+    usable = nodes.select(F.col("url").alias("to")).distinct()
+    jump = nodes.where("next_url is not null").select("url", F.col("next_url").alias("to")).join(usable, "to", "left_semi")
+    jump = jump.select("url", "to")
+    first = heads.select("url").distinct().join(usable, F.col("url") == F.col("to"), "left_semi")
+    chains = materialize(first.select(F.col("url").alias("head_url"), "url", F.lit(1).alias("page_no")), "chains")
+    known = 1
+
+    def then(one: DataFrame, other: DataFrame) -> DataFrame:
+        return one.join(other.select(F.col("url").alias("to"), F.col("to").alias("onward")), "to").select("url", F.col("onward").alias("to"))
+
     while True:
-        active = state.filter(~F.col("done"))
-        if active.isEmpty():
-            break
-        b = state.select(
-            F.col("url").alias("b_url"),
-            F.col("seq").alias("b_seq"),
-            F.col("jump").alias("b_jump"),
-            F.col("done").alias("b_done"),
-        )
-        joined = active.join(b, F.col("jump") == F.col("b_url"))
-        # arrays_overlap is a hash test, linear in both lengths; the position of
-        # the first repeat is searched only on the round where a chain meets
-        # itself, once per chain
-        hits = F.filter(
-            F.transform(F.col("b_seq"), lambda x, i: F.when(F.array_contains(F.col("seq"), x), i)),
-            lambda i: i.isNotNull(),
-        )
-        joined = joined.withColumn(
-            "cut", F.when(F.arrays_overlap(F.col("seq"), F.col("b_seq")), F.get(hits, 0))
-        )
-        take = F.when(F.col("cut").isNull(), F.col("b_seq")).otherwise(
-            F.slice(F.col("b_seq"), 1, F.col("cut"))
-        )
-        joined = joined.withColumn("new_seq", F.concat(F.col("seq"), take))
-        new_done = (
-            F.col("cut").isNotNull()
-            | F.col("b_done")
-            | F.coalesce(F.array_contains(F.col("new_seq"), F.col("b_jump")), F.lit(False))
-        )
-        advanced = joined.select(
-            "url",
-            F.col("new_seq").alias("seq"),
-            F.when(~new_done, F.col("b_jump")).alias("jump"),
-            new_done.alias("done"),
-        )
-        state = materialize(state.filter("done").unionByName(advanced), "chain-state")
-    chains = heads.select(F.col("url").alias("head_url")).distinct().join(
-        state, F.col("head_url") == F.col("url")
-    )
-    return chains.select("head_url", F.posexplode("seq").alias("i", "url")).select(
-        "head_url", "url", (F.col("i") + 1).cast("int").alias("page_no")
-    )
+        double = then(jump, jump)
+        jumps = [jump, double, then(double, jump), then(double, double)]
+        table = materialize(reduce(DataFrame.unionByName, [j.withColumn("times", F.lit(i + 1)) for i, j in enumerate(jumps)]), "chain-jumps")
+        reached = chains.join(table.where("times < 4"), "url").withColumn("page_no", F.col("page_no") + F.col("times") * known)
+        reached = reached.groupBy("head_url", F.col("to").alias("url")).agg(F.min("page_no").alias("page_no"))
+        new = materialize(reached.join(chains, ["head_url", "url"], "left_anti"), "chains")
+        if new.isEmpty():
+            return chains
+        # every round is already written, so the union is only a list of scans
+        chains = chains.unionByName(new)
+        jump, known = table.where("times = 4").select("url", "to"), known * 4

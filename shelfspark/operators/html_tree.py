@@ -1,17 +1,18 @@
 """Per-page HTML reading used inside the extraction tasks.
 
 Captured pages are rarely well-formed: paragraphs and list items are left
-open, `dt`/`dd` appear outside `dl`, and scripts contain closing tags. The
-standard library tokenizer (`html.parser`) handles raw-text elements; this
-module adds the missing tree building (void elements, implied end tags) and
-matches the structural selectors of a `Profile`. It returns raw slot values
-only; every field rule runs later as Spark column expressions.
+open, `dt`/`dd` appear outside `dl`, and scripts contain closing tags. This
+module cuts a page into tags and text with one regular expression, builds the
+tree (void elements, implied end tags, raw text) and matches the structural
+selectors of a `Profile`. It returns raw slot values only; every field rule runs
+later as Spark column expressions.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from html import unescape
-from html.parser import HTMLParser
 
 from shelfspark.profile import Profile, Sel
 
@@ -27,8 +28,24 @@ CLOSES_P = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # elements that stop the search for an element to close implicitly
 SCOPE = frozenset("html table td th caption marquee object template button applet".split())
+# what an opening tag closes implicitly: the tags, and the elements where the search for them stops
+ENDS = {tag: [(("p",), SCOPE)] for tag in CLOSES_P}
+ENDS["li"] = [*ENDS["li"], (("li",), SCOPE | {"ul", "ol"})]
+ENDS |= {tag: [*ENDS[tag], (("dt", "dd"), SCOPE | {"dl"})] for tag in ("dt", "dd")}
+ENDS["tr"] = [(("tr",), SCOPE - {"td", "th"})]
+ENDS |= {tag: [(("td", "th"), SCOPE - {"td", "th"} | {"tr"})] for tag in ("td", "th")}
 NO_TEXT = frozenset(("script", "style"))
 RCDATA = frozenset(("title", "textarea"))
+# elements whose content is text up to their own end tag
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in (*NO_TEXT, *RCDATA)}
+
+# A comment, an end tag, a start tag with its attributes, other markup, or text.
+_TOKEN = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|</([a-zA-Z][^\s/>]*)[^>]*+(?:>|\Z)|<([a-zA-Z][^\s/>]*+)((?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+)(>|\Z)"""
+    r"""|<(?:[!?]|/(?!\Z))[^>]*+(?:>|\Z)|[^<]++|<""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/=>]*+)(?:\s*+=[\s=]*+("[^"]*+"|'[^']*+'|[^\s>]*+))?+""")
 
 
 class Node:
@@ -57,29 +74,47 @@ class Node:
         return self._text
 
 
-class _TitleFound(Exception):
-    pass
-
+class TreeBuilder:
+    """The elements of a page, in order and by tag, as a tree below `root`."""
 
-class TreeBuilder(HTMLParser):
-    def __init__(self, stop_after_title: bool = False):
-        super().__init__(convert_charrefs=True)
+    def __init__(self, html: str, stop_after_title: bool = False):
         self.root = Node("#root", {}, None, 0)
         self.stack = [self.root]
+        self.open = Counter()
         self.elements: list[Node] = []
         self.by_tag: dict[str, list[Node]] = {}
         self.title: Node | None = None
-        self.stop_after_title = stop_after_title
-        self._rcdata = False
+        at, size = 0, len(html)
+        while at < size:
+            token = _TOKEN.match(html, at)
+            at = token.end()
+            end_tag, tag = token[1], token[2]
+            if tag:
+                if not token[4]:  # a tag that is cut off by the end of the page
+                    return
+                tag = tag.lower()
+                self._start(tag, token[3])
+                raw = RAW_END.get(tag)
+                if raw:
+                    end = raw.search(html, at)
+                    text, at = html[at : end.start() if end else size], end.start() if end else size
+                    if text:
+                        self.stack[-1].children.append(unescape(text) if tag in RCDATA else text)
+                    if stop_after_title and tag == "title":
+                        return
+            elif end_tag:
+                self._end(end_tag.lower())
+            elif html[token.start()] != "<" or at == token.start() + 1:
+                self.stack[-1].children.append(unescape(token[0]) if "&" in token[0] else token[0])
 
     # -- tree building -------------------------------------------------
     def _close_to(self, i: int) -> None:
         while len(self.stack) > i:
-            node = self.stack.pop()
-            if node is self.title and self.stop_after_title:
-                raise _TitleFound
+            self.open[self.stack.pop().tag] -= 1
 
-    def _find_open(self, tags, stop=SCOPE) -> int:
+    def _find_open(self, tags, stop) -> int:
+        if not any(map(self.open.get, tags)):
+            return -1
         for i in range(len(self.stack) - 1, 0, -1):
             tag = self.stack[i].tag
             if tag in tags:
@@ -88,36 +123,20 @@ class TreeBuilder(HTMLParser):
                 return -1
         return -1
 
-    def handle_starttag(self, tag, attrs):
-        if tag in CLOSES_P:
-            i = self._find_open(("p",))
-            if i > 0:
-                self._close_to(i)
-        if tag == "li":
-            i = self._find_open(("li",), SCOPE | {"ul", "ol"})
-            if i > 0:
-                self._close_to(i)
-        elif tag in ("dt", "dd"):
-            i = self._find_open(("dt", "dd"), SCOPE | {"dl"})
-            if i > 0:
-                self._close_to(i)
-        elif tag == "tr":
-            i = self._find_open(("tr",), SCOPE - {"td", "th"})
+    def _start(self, tag: str, attributes: str) -> None:
+        for ended, scope in ENDS.get(tag, ()):
+            i = self._find_open(ended, scope)
             if i > 0:
                 self._close_to(i)
-        elif tag in ("td", "th"):
-            i = self._find_open(("td", "th"), SCOPE - {"td", "th"} | {"tr"})
-            if i > 0:
-                self._close_to(i)
-        elif tag == "option":
-            if self.stack[-1].tag == "option":
-                self._close_to(len(self.stack) - 1)
-        elif tag in HEADINGS and self.stack[-1].tag in HEADINGS:
+        if (tag == "option" and self.stack[-1].tag == "option") or (tag in HEADINGS and self.stack[-1].tag in HEADINGS):
             self._close_to(len(self.stack) - 1)
         amap = {}
-        for name, value in attrs:
+        for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
+            name = name.lower()
             if name not in amap:
-                amap[name] = "" if value is None else value
+                if value[:1] in ("'", '"') and value[:1] == value[-1:]:
+                    value = value[1:-1]
+                amap[name] = unescape(value) if "&" in value else value
         parent = self.stack[-1]
         node = Node(tag, amap, parent, len(self.elements) + 1)
         parent.children.append(node)
@@ -127,54 +146,25 @@ class TreeBuilder(HTMLParser):
             self.title = node
         if tag not in VOID:
             self.stack.append(node)
-        if tag in RCDATA:
-            # title and textarea hold text only: no tags inside, entities decoded
-            self.set_cdata_mode(tag)
-            self._rcdata = True
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
-        if tag in VOID:
-            return
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                self._close_to(i)
-                return
-
-    def handle_data(self, data):
-        if self._rcdata:
-            data = unescape(data)
-        self.stack[-1].children.append(data)
-
-    def close(self):
-        super().close()
-        if self.cdata_elem is not None and self.rawdata:
-            # a raw-text element left open at the end of a cut-short page
-            self.handle_data(self.rawdata)
-            self.rawdata = ""
+            self.open[tag] += 1
 
-    def clear_cdata_mode(self):
-        super().clear_cdata_mode()
-        self._rcdata = False
+    def _end(self, tag: str) -> None:
+        if self.open[tag]:
+            i = len(self.stack) - 1
+            while self.stack[i].tag != tag:
+                i -= 1
+            self._close_to(i)
 
 
-def build(html: str, stop_after_title: bool = False) -> TreeBuilder:
-    tb = TreeBuilder(stop_after_title)
-    try:
-        tb.feed(html)
-        tb.close()
-    except _TitleFound:
-        pass
-    return tb
+def build(html: str) -> TreeBuilder:
+    return TreeBuilder(html)
 
 
 def first_title(html: str | None) -> str | None:
     """Text of the first title element, parsing only as far as its end."""
     if html is None:
         return None
-    tb = build(html, stop_after_title=True)
+    tb = TreeBuilder(html, stop_after_title=True)
     return None if tb.title is None else tb.title.text()
 
 

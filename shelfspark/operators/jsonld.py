@@ -21,6 +21,11 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _let(value: Column, use) -> Column:
+    """`use` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def strict_json(body: Column) -> Column:
     """A JSON text as a variant, null unless the whole text is one JSON value.
 
@@ -30,15 +35,17 @@ def strict_json(body: Column) -> Column:
     """
     listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
     member = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
-    return F.when((F.size(listed) == 1) & member.isNotNull(), F.get(listed, F.lit(0)))
+    return _let(listed, lambda found: F.when((F.size(found) == 1) & member.isNotNull(), F.get(found, F.lit(0))))
 
 
 def items(body: Column) -> Column:
     """array<variant> of the items of one script body (empty when invalid)."""
-    v = strict_json(body)
+    return _let(strict_json(body), _items)
+
+
+def _items(v: Column) -> Column:
     return (
         F.when(v.isNull(), F.array().cast("array<variant>"))
-        .when(_kind(v) == "ARRAY<VARIANT>", F.try_variant_get(v, "$", "array<variant>"))
         .when(_kind(v).startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
         .otherwise(F.array(v))
     )

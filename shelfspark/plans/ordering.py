@@ -24,22 +24,26 @@ def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranges")
 
 
-def with_positions(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """Add `position`, a row's number from 0 among those of its group in order, and `group_size`.
+def with_sum_before(rows: DataFrame, group: str, order: list[str], amount: Column, before: str, total: str) -> DataFrame:
+    """Add the sum of `amount` over the rows of the same group that come before in order, and over the whole group.
 
-    A group with a large part of all rows is numbered range by range, from the
-    sizes of the ranges before. A null group is a group of its own.
+    A group with a large part of all rows is added up range by range, from the
+    sums of the ranges before. A null group is a group of its own.
     """
-    ranged = in_ranges(rows, group, *order)
-    sizes = ranged.groupBy(F.col(group).alias("_of"), F.col("_part").alias("_in")).agg(F.count("*").alias("n"))
+    ranged = in_ranges(rows.withColumn("_amount", amount), group, *order)
+    sums = ranged.groupBy(F.col(group).alias("_of"), F.col("_part").alias("_in")).agg(F.sum("_amount").alias("_sum"))
     whole = Window.partitionBy("_of")
-    starts = sizes.select(
-        "_of", "_in", (F.sum("n").over(whole.orderBy("_in")) - F.col("n")).alias("_start"), F.sum("n").over(whole).alias("group_size")
-    )
-    nth = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order))
+    starts = sums.select("_of", "_in", (F.sum("_sum").over(whole.orderBy("_in")) - F.col("_sum")).alias("_start"), F.sum("_sum").over(whole).alias(total))
+    upto = Window.partitionBy(group, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = F.sum("_amount").over(upto) - F.col("_amount")
     same = F.col(group).eqNullSafe(F.col("_of")) & (F.col("_part") == F.col("_in"))
-    numbered = ranged.withColumn("_nth", nth).join(starts, same)
-    return numbered.withColumn("position", F.col("_start") + F.col("_nth") - 1).drop("_of", "_in", "_part", "_start", "_nth")
+    added = ranged.withColumn("_inside", inside).join(starts, same).withColumn(before, F.col("_start") + F.col("_inside"))
+    return added.drop("_of", "_in", "_part", "_start", "_inside", "_amount")
+
+
+def with_positions(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add `position`, a row's number from 0 among those of its group in order, and `group_size`."""
+    return with_sum_before(rows, group, order, F.lit(1).cast("bigint"), "position", "group_size")
 
 
 def value_changes(df: DataFrame, key: str, order: list[str], value: str, bucket: Column) -> DataFrame:
@@ -63,29 +67,18 @@ def value_changes(df: DataFrame, key: str, order: list[str], value: str, bucket:
     return kept.drop("_b", "_lag", "_rn", "_carry")
 
 
-ROWS_PER_BUCKET = 1_000_000
-
-
-def prior_running_max(df: DataFrame, order: str, value: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add `prior_max`: greatest `value` among rows with a smaller `order`.
+def prior_running_max(df: DataFrame, order: str, value: str) -> DataFrame:
+    """Add `prior_max`: greatest `value` among rows before this one in `order`.
 
-    Rows are cut into equal-width ranges of `order`, about `rows_per_bucket`
-    rows each, so the number of ranges grows with the data. A window inside
-    each range gives the running maximum there, and a prefix maximum over
-    the range maxima (one row per range) carries it across
-    ranges. No single task sees all rows.
+    Rows are cut into ranges with about as many each. A window inside each
+    range gives the running maximum there, and a prefix maximum over the
+    maxima of the ranges (one row for each) carries it across ranges. No
+    single task sees all rows, whatever gaps `order` has.
     """
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count("*")).first()
-    buckets = max(1, -(-n // rows_per_bucket)) if n else 1
-    if lo is None:
-        return df.withColumn("prior_max", F.lit(None).cast(df.schema[value].dataType))
-    width = max((hi - lo) / buckets, 1)
-    ranged = df.withColumn("_b", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
-    w_in = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_in", F.max(value).over(w_in))
-    per_bucket = ranged.groupBy("_b").agg(F.max(value).alias("_bmax"))
-    w_b = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.withColumn("_carry", F.max("_bmax").over(w_b)).select("_b", "_carry")
-    out = ranged.join(carried, "_b")
-    prior = F.greatest(F.col("_in"), F.col("_carry"))
-    return out.withColumn("prior_max", prior).drop("_b", "_in", "_carry")
+    ranged = in_ranges(df, order)
+    w_in = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    per_range = ranged.groupBy("_part").agg(F.max(value).alias("_greatest"))
+    w_b = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.select("_part", F.max("_greatest").over(w_b).alias("_carry"))
+    out = ranged.withColumn("_in", F.max(value).over(w_in)).join(carried, "_part")
+    return out.withColumn("prior_max", F.greatest("_in", "_carry")).drop("_part", "_in", "_carry")

@@ -120,17 +120,14 @@ class Shop:
             return materialize(extract_elements(pages.select("url", "capture_id", "html")), "site-pages")
 
         def build():
-            new = parse(self.latest().filter(~is_product_url(F.col("url"))))
-            pages = new
+            pages = new = parse(self.latest().filter(~is_product_url(F.col("url"))))
             named = self.seeds().select("url").union(new.select(L.next_url(F.col("url"), F.col("slots"))))
             while True:
-                wanted = named.filter(is_product_url(F.col("url"))).join(pages, "url", "left_anti")
-                wanted = materialize(wanted.distinct(), "more-urls")
-                if wanted.isEmpty():
-                    return pages
-                new = parse(self.latest(urls=wanted))
-                if new.isEmpty():
+                wanted = named.filter(is_product_url(F.col("url"))).join(self.usable_urls(), "url", "left_semi")
+                wanted = wanted.join(pages.select("url"), "url", "left_anti").distinct()
+                if wanted.isEmpty():  # as in most shops, so nothing is written before
                     return pages
+                new = parse(self.latest(urls=materialize(wanted, "more-urls")))
                 pages = pages.unionByName(new)
                 named = new.select(L.next_url(F.col("url"), F.col("slots")).alias("url"))
 

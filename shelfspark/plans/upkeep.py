@@ -13,6 +13,7 @@ from shelfspark.operators import captures as C
 from shelfspark.operators import catalog as K
 from shelfspark.operators.extract import extract_elements
 from shelfspark.plans.jobs import COMPLETENESS_FIELDS, is_filled
+from shelfspark.plans.ordering import with_sum_before
 from shelfspark.plans.records import product_records
 from shelfspark.plans.shop import Shop
 from shelfspark.session import work_path
@@ -25,9 +26,10 @@ log = logging.getLogger("shelfspark")
 def unit_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Price of each product per square metre, cubic metre and piece, ranked within its type.
 
-    Prices within a relative 1e-9 of each other share a rank. Ranks come from
-    counts per distinct price, so a type with very many products is reduced
-    before it is put in order.
+    Prices within a relative 1e-9 of each other share a rank. The rank of a
+    price comes from the number of prices below its lower limit: limits and
+    prices are put in one order, which is cut into ranges, so a type with very
+    many products stays spread out.
     """
     records = Shop.from_folder(spark, folder).records().filter("price > 0")
     pieces = F.when(F.col("pieces_in_pack").rlike("^[0-9]+$"), F.col("pieces_in_pack").cast("double"))
@@ -40,12 +42,14 @@ def unit_prices(spark: SparkSession, folder: str) -> DataFrame:
         "url", "a.unit", "product_type", "price", "a.amount", (F.col("price").cast("double") / F.col("a.amount")).alias("unit_price")
     )
     counts = rows.groupBy("product_type", "unit", "unit_price").agg(F.count("*").alias("n"))
-    lower = F.expr(
-        "sum(n) over (partition by product_type, unit order by ln(unit_price) range between unbounded preceding and 1e-9D preceding)"
+    price = F.ln("unit_price")
+    ordered = counts.select(
+        F.struct("product_type", "unit").alias("kind"), "unit_price",
+        F.inline(F.array(F.struct(price.alias("at"), F.lit(0).alias("limit"), "n"), F.struct((price - 1e-9).alias("at"), F.lit(1).alias("limit"), F.lit(0).cast("bigint").alias("n")))),
     )
-    ranks = counts.select(
-        F.col("product_type").alias("t"), F.col("unit").alias("u"), F.col("unit_price").alias("p"),
-        (F.coalesce(lower, F.lit(0)) + 1).cast("long").alias("price_rank"),
+    below = with_sum_before(ordered, "kind", ["at", "limit"], F.col("n"), "below", "of_kind").where("limit = 1")
+    ranks = below.select(
+        F.col("kind.product_type").alias("t"), F.col("kind.unit").alias("u"), F.col("unit_price").alias("p"), (F.col("below") + 1).cast("long").alias("price_rank"),
     )
     same = F.col("product_type").eqNullSafe(F.col("t")) & (F.col("unit") == F.col("u")) & (F.col("unit_price") == F.col("p"))
     return rows.join(ranks, same).drop("t", "u", "p")

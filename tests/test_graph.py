@@ -79,3 +79,14 @@ def test_chain_loop_back_to_first_page(spark):
                                   "url string, next_url string")
     got = sorted((r.url, r.page_no) for r in pagination_chain(spark.createDataFrame([("a",)], "url string"), nodes).collect())
     assert got == [("a", 1), ("a?page=2", 2), ("a?page=3", 3)]
+
+
+def test_long_chain_and_loop(spark):
+    """3,000 pages in a row, two ways into a loop of 1,500 pages, and a head without a capture."""
+    nxt = {f"c{i}": f"c{i + 1}" for i in range(2999)} | {f"o{i}": f"o{(i + 1) % 1500}" for i in range(1500)} | {"in1": "in2", "in2": "o700"}
+    urls = sorted({*nxt, *nxt.values()})
+    nodes = spark.createDataFrame([(u, nxt.get(u)) for u in urls], "url string, next_url string")
+    heads = ["c0", "c1500", "o3", "in1", "gone"]
+    found = pagination_chain(spark.createDataFrame([(h,) for h in heads], "url string"), nodes)
+    assert dict(found.dtypes) == {"head_url": "string", "url": "string", "page_no": "int"}
+    assert {tuple(r) for r in found.collect()} == _brute_chains(nxt, heads[:4])

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from shelfspark.plans import jobs
-from shelfspark.plans.ordering import prior_running_max, value_changes
+from shelfspark.plans.ordering import in_ranges, prior_running_max, value_changes
 from pyspark.sql import functions as F
 
 
@@ -45,9 +45,13 @@ def test_prior_running_max_matches_brute_force(spark):
 
     rng = random.Random(3)
     t0 = datetime(2026, 9, 1)
-    rows = [(i, t0 + timedelta(seconds=rng.randint(0, 10_000))) for i in range(0, 3000, 3)]
+    rows = [(i, t0 + timedelta(seconds=rng.randint(0, 10_000))) for i in [*range(0, 3000, 3), 10**12]]  # with a large gap
     df = spark.createDataFrame(rows, "capture_id long, fetched_at timestamp")
-    got = {r.capture_id: r.prior_max for r in prior_running_max(df, "capture_id", "fetched_at", rows_per_bucket=97).collect()}
+    got = {r.capture_id: r.prior_max for r in prior_running_max(df, "capture_id", "fetched_at").collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows share a range
+    ranges = [r["count"] for r in in_ranges(df, "capture_id").groupBy("_part").count().collect()]
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(ranges) > 5 and max(ranges) < 400
     best = None
     for cid, ts in rows:
         assert got[cid] == best
