@@ -64,9 +64,11 @@ def url_parts(base: Column) -> Column:
 
 def resolve_stripped(parts: Column, h: Column) -> Column:
     """Resolve an href already trimmed of white space against url_parts."""
+    host = F.regexp_extract(h, r"^//[^/?#]*", 0)
+    rest = F.substring(h, F.length(host) + 1, F.length(h))
     return (
         F.when(h.rlike(_SCHEME), h)
-        .when(h.startswith("//"), F.concat(parts["scheme"], F.lit(":"), h))
+        .when(h.startswith("//"), F.concat(parts["scheme"], F.lit(":"), host, F.when(rest.startswith("/"), _remove_dot_segments(rest)).otherwise(rest)))
         .when(h.startswith("/"), F.concat(parts["origin"], _remove_dot_segments(h)))
         .when(h.startswith("?"), F.concat(parts["no_query"], h))
         .when(h.startswith("#"), F.concat(parts["no_fragment"], h))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.text import is_blank
 from shelfspark.functions.urls import is_product_url
 from shelfspark.operators.extract import page_title, title_blocked
+from shelfspark.session import materialize
 
 
 def flag_captures(captures: DataFrame) -> DataFrame:
@@ -52,11 +53,18 @@ def flag_blocked_pages(captures: DataFrame) -> DataFrame:
 def ingest_captures(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split captures into accepted rows (as read) and rejects.
 
-    Identical repeated rows count once. Returns (accepted, rejects): accepted
-    has the six capture columns unchanged, rejects (capture_id, url, reason).
+    Identical repeated rows count once. They are found by capture_id, so that
+    only rows whose id occurs more than once are compared as a whole and the
+    text of all other pages stays where it is. Returns (accepted, rejects):
+    accepted has the six capture columns unchanged, rejects (capture_id, url,
+    reason).
     """
     cols = captures.columns
-    flagged = flag_captures(captures.dropDuplicates())
+    counts = captures.groupBy("capture_id").agg(F.count("*").alias("n"))
+    repeated = materialize(counts.where("n > 1").select(F.col("capture_id").alias("repeated_id")), "repeated-captures")
+    same = F.col("capture_id").eqNullSafe(F.col("repeated_id"))
+    single, copies = captures.join(repeated, same, "left_anti"), captures.join(repeated, same, "left_semi").dropDuplicates()
+    flagged = flag_captures(single.unionByName(copies))
     accepted = flagged.filter("usable").select(*cols)
     rejects = flagged.filter(~F.col("usable")).select("capture_id", "url", "reason")
     return accepted, rejects

@@ -19,7 +19,7 @@ from shelfspark.operators import captures as C
 from shelfspark.operators import jsonld as J
 from shelfspark.operators.extract import extract_elements
 from shelfspark.operators.fields import product_price
-from shelfspark.streaming.ingest import batch_folders_below
+from shelfspark.streaming.batches import BatchFolders
 
 NEW_URLS = "url string, first_capture_id long, first_fetched_at timestamp"
 
@@ -31,7 +31,7 @@ def stream_new_urls(captures: DataFrame, target: str, checkpoint: str):
     least usable capture per url in the batch, less the urls announced by
     earlier batches.
     """
-    spark = captures.sparkSession
+    announced = BatchFolders(captures.sparkSession, target, f"{target.rstrip('/')}-merged", NEW_URLS)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         caps = batch.filter(is_product_url(F.col("url"))).select("capture_id", "url", "fetched_at", "html", "http_status")
@@ -39,8 +39,8 @@ def stream_new_urls(captures: DataFrame, target: str, checkpoint: str):
         first = usable.groupBy("url").agg(
             F.min(F.struct("capture_id", "fetched_at")).alias("f")
         ).select("url", F.col("f.capture_id").alias("first_capture_id"), F.col("f.fetched_at").alias("first_fetched_at"))
-        known = batch_folders_below(spark, target, batch_id, NEW_URLS).select("url")
-        first.join(known, "url", "left_anti").write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        first = first.join(announced.read(0, batch_id).select("url"), "url", "left_anti")
+        announced.write(first.select("url", "first_capture_id", "first_fetched_at"), batch_id)
 
     return (
         captures.writeStream.foreachBatch(per_batch)
