@@ -72,3 +72,18 @@ def test_tight_clusters_are_all_found(clusters, skew):
     true = np.argsort(-(vectors[::10] @ vectors.T), axis=1)[:, :21]
     hits = [len(set(f) & set(t)) for f, t in zip(found.tolist(), true.tolist(), strict=True)]
     assert np.mean(hits) / 21 >= 0.95 and min(hits) > 1
+
+
+def test_clustered_queries_go_to_near_shards_only(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 200)
+    asked, search = [], neighbours._search
+    monkeypatch.setattr(neighbours, "_search", lambda graphs, queries, *rest: asked.append(queries) or search(graphs, queries, *rest))
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(np.eye(16), [600, *[93] * 15], axis=0) + 0.01 * rng.normal(size=(1995, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found, expected = nearest_neighbours(df, F.col("vec_id") % 10 == 0, k=20).collect(), exact(rows, 20)
+    got = {q: {r.vec_id for r in found if r.query_id == q} for q in expected}
+    assert np.mean([len(got[q] & set(expected[q])) / 20 for q in expected]) >= 0.95
+    shards = asked[1].select(F.size("shards").alias("n")).agg(F.avg("n"), F.max("n")).first()
+    assert shards[0] < 4  # of over a dozen
