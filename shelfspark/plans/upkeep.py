@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfspark import schema as S
 from shelfspark.functions.text import clean_text
-from shelfspark.operators import captures as C
 from shelfspark.operators import catalog as K
-from shelfspark.operators.extract import extract_elements
+from shelfspark.plans.history import capture_records
 from shelfspark.plans.jobs import COMPLETENESS_FIELDS, is_filled
 from shelfspark.plans.ordering import with_sum_before
-from shelfspark.plans.records import product_records
 from shelfspark.plans.shop import Shop
 from shelfspark.session import work_path
 from shelfspark.sources.postgres import write_load
@@ -86,13 +84,10 @@ def extraction_drift(spark: SparkSession, folder: str, days: int = 7, least: flo
     before, taken together, as after a redesign of the site.
     """
     shop = Shop.from_folder(spark, folder)
-    captures = C.usable_captures(shop.captures()).dropDuplicates(["capture_id"])
-    pages = extract_elements(captures.select("capture_id", "url", "fetched_at", "store_region", "html"))
-    records = product_records(pages, shop.supplier, shop.region, keep=("fetched_at",))
     fields = [f for f in COMPLETENESS_FIELDS if f not in ("supplier", "region")]
-    daily = records.groupBy(F.to_date("fetched_at").alias("day")).agg(
-        F.count("*").alias("captures"), *[F.count_if(is_filled(f)).alias(f) for f in fields]
-    )
+    # copies are dropped once only the day and a flag for each field are left of a page
+    read = capture_records(shop).select("capture_id", F.to_date("fetched_at").alias("day"), *[is_filled(f).alias(f) for f in fields])
+    daily = read.dropDuplicates(["capture_id"]).groupBy("day").agg(F.count("*").alias("captures"), *[F.count_if(f).alias(f) for f in fields])
     stacked = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("filled")) for f in fields])).alias("f")
     rows = daily.select("day", "captures", stacked).select("day", "f.field", "captures", "f.filled")
     before = Window.partitionBy("field").orderBy(F.unix_date("day")).rangeBetween(-days, -1)

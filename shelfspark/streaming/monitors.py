@@ -1,24 +1,21 @@
 """Monitoring streams over arriving captures: new urls, blocked rates, prices.
 
-All three resume from their checkpoint after a stop: new urls and hourly
-counts keep their state in per-batch folders or Spark's state store, and
-price changes keep the last price per url in the state store.
+All three resume from their checkpoint after a stop: hourly counts keep their
+state in Spark's state store, new urls and the last price per url are kept in
+folders of their own for each batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfspark.functions.urls import is_product_url
 from shelfspark.operators import captures as C
 from shelfspark.operators import jsonld as J
 from shelfspark.operators.extract import extract_elements
 from shelfspark.operators.fields import product_price
+from shelfspark.plans.ordering import value_changes
 from shelfspark.streaming.batches import BatchFolders
 
 NEW_URLS = "url string, first_capture_id long, first_fetched_at timestamp"
@@ -95,8 +92,9 @@ def latest_windows(spark, target: str) -> DataFrame:
     ).select("window_start", "c.captures", "c.blocked")
 
 
-PRICE_STATE = "last_capture_id long, last_price decimal(12,2)"
-PRICE_OUT = "url string, capture_id long, price decimal(12,2), previous_price decimal(12,2)"
+PRICES = "url string, capture_id long, price decimal(12,2)"
+# Capture ids compared in one task; a product with very many captures in a batch is cut into such runs.
+RUN_IDS = 100_000
 
 
 def capture_prices(captures: DataFrame) -> DataFrame:
@@ -109,44 +107,47 @@ def capture_prices(captures: DataFrame) -> DataFrame:
     return priced.filter(F.col("price").isNotNull())
 
 
-def _emit_changes(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (url,) = key
-    last_id, last_price = (None, None)
-    if state.exists:
-        last_id, last_price = state.get
-    out = []
-    frames = [p for p in pdfs if len(p)]
-    if frames:
-        rows = pd.concat(frames).drop_duplicates("capture_id").sort_values("capture_id")
-        for cid, price in zip(rows["capture_id"], rows["price"]):
-            if last_id is not None and cid <= last_id:
-                continue
-            if last_price is None or price != last_price:
-                out.append((url, int(cid), price, last_price))
-            last_id, last_price = int(cid), price
-        state.update((last_id, last_price))
-    yield pd.DataFrame(out, columns=["url", "capture_id", "price", "previous_price"])
-
-
-def price_changes_stream(captures: DataFrame) -> DataFrame:
-    """Emit a url's price whenever an arriving capture shows a new one.
+def changes_since(prices: DataFrame, last: DataFrame, run: int = RUN_IDS) -> DataFrame:
+    """Rows of `prices` that differ from the price before, with it as previous_price.
 
-    The last capture id and price per url live in the state store, so the
-    comparison continues across micro-batches and restarts. Arrival order
-    (capture id) decides, not fetched_at.
+    Both frames have url, capture_id and price; `last` holds each url's latest
+    price so far, and `prices` only captures with greater ids.
     """
-    return capture_prices(captures).groupBy("url").applyInPandasWithState(
-        _emit_changes, PRICE_OUT, PRICE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    rows = prices.withColumn("new", F.lit(True)).unionByName(last.withColumn("new", F.lit(False)))
+    changed = value_changes(rows, "url", ["capture_id"], "price", F.floor(F.col("capture_id") / run))
+    return changed.filter("new").select("url", "capture_id", "price", "previous_price")
 
 
 def stream_price_changes(captures: DataFrame, target: str, checkpoint: str):
+    """Emit a url's price whenever an arriving capture shows a new one.
+
+    Batch k writes its changes to `target/batch_id=k`, and beside the target
+    the prices it read (`-prices`) and the last one of each url (`-last`), which
+    later batches and restarts go on from. A replayed batch replaces its own
+    folders. The capture id decides, not fetched_at. A capture that arrives
+    after one with a greater id of the same url can't be compared any more: it
+    is kept in `-late`, unless it is a copy of one that was handled.
+    """
+    spark, target = captures.sparkSession, target.rstrip("/")
+    seen, last = (BatchFolders(spark, f"{target}-{name}", f"{target}-{name}-merged", PRICES) for name in ("prices", "last"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        seen.write(capture_prices(batch).select("url", "capture_id", "price").dropDuplicates(["capture_id"]), batch_id)
+        prices = seen.read(batch_id, batch_id + 1)
+        known = last.read(0, batch_id).join(prices.select("url").distinct(), "url", "left_semi")
+        known = known.groupBy("url").agg(F.max(F.struct("capture_id", "price")).alias("l")).select("url", "l.*")
+        placed = prices.join(known.select("url", F.col("capture_id").alias("last_id")), "url", "left")
+        is_late = F.coalesce(F.col("capture_id") <= F.col("last_id"), F.lit(False))
+        fresh = placed.filter(~is_late).drop("last_id")
+        late = placed.filter(is_late).join(seen.read(0, batch_id).select("capture_id"), "capture_id", "left_anti")
+        late.select("url", "capture_id", "price", "last_id").write.mode("overwrite").parquet(f"{target}-late/batch_id={batch_id}")
+        changes_since(fresh, known).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        latest = fresh.groupBy("url").agg(F.max(F.struct("capture_id", "price")).alias("l"))
+        last.write(latest.select("url", "l.*"), batch_id)
+
     return (
-        price_changes_stream(captures)
-        .writeStream.format("parquet")
-        .option("path", target)
+        captures.writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
