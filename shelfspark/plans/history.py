@@ -1,6 +1,6 @@
-"""History of products: every state a page went through, and how prices developed.
+"""History of the shop: states of product pages, price development, and when products were listed.
 
-Both jobs read every usable capture once and then work on light columns only. A
+All jobs read every usable capture once and then work on light columns only. A
 product with a large part of all captures is cut into runs of bounded length
 wherever its captures must be put in order.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfspark import schema as S
 from shelfspark.operators import captures as C
 from shelfspark.operators.extract import extract_elements
+from shelfspark.operators.links import with_stubs
 from shelfspark.plans.ordering import value_changes, with_positions
 from shelfspark.plans.records import product_records
 from shelfspark.plans.shop import Shop
@@ -96,3 +97,36 @@ def price_index(spark: SparkSession, folder: str) -> DataFrame:
     """How the prices of each product type develop, each product compared with itself only."""
     records = capture_records(Shop.from_folder(spark, folder))
     return price_index_of(materialize(records.select("url", "product_type", "capture_id", "fetched_at", "price"), "capture-prices"))
+
+
+def shown_products(shop: Shop) -> DataFrame:
+    """The product urls that each usable capture of any page lists: page, capture_id, fetched_at and shown."""
+    captures = C.usable_captures(shop.captures(), products_only=False).select("capture_id", "url", "fetched_at", "html")
+    pages = with_stubs(extract_elements(captures))
+    return pages.select(F.col("url").alias("page"), "capture_id", "fetched_at", F.array_distinct("stubs.url").alias("shown"))
+
+
+def range_history_of(captures: DataFrame) -> DataFrame:
+    """When each product in `captures` (see shown_products) was listed, and when it was dropped.
+
+    A page drops a product with its first capture after the last one that
+    shows it. A product is dropped when the last page has dropped it, and not
+    while any page still lists it.
+    """
+    seen = captures.dropDuplicates(["capture_id"])
+    listing = seen.filter(F.size("shown") > 0).select("page").distinct()
+    placed = materialize(with_positions(seen.join(listing, "page", "left_semi"), "page", ["fetched_at", "capture_id"]), "listing-captures")
+    on_pages = placed.select("page", "position", "group_size", "fetched_at", F.explode("shown").alias("url")).groupBy("url", "page").agg(
+        F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"), F.max("position").alias("position"), F.max("group_size").alias("n")
+    )
+    following = placed.select("page", (F.col("position") - 1).alias("position"), F.col("fetched_at").alias("gone_at"))
+    listings = F.count_if(F.col("position") == F.col("n") - 1)
+    return on_pages.join(following, ["page", "position"], "left").groupBy("url").agg(
+        F.min("first").alias("first_listed_at"), F.max("last").alias("last_listed_at"), listings.alias("listings"),
+        F.when(listings == 0, F.max("gone_at")).alias("dropped_at"),
+    )
+
+
+def range_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each product entered the shop's range, on how many pages it is listed now, and when it was dropped."""
+    return range_history_of(materialize(shown_products(Shop.from_folder(spark, folder)), "shown-products"))

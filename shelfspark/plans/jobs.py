@@ -643,7 +643,7 @@ def late_captures(spark, folder):
     return late.select("capture_id", "url", "fetched_at", secs.alias("late_seconds"))
 
 
-def _capture_prices(shop: Shop) -> DataFrame:
+def capture_prices(shop: Shop) -> DataFrame:
     """Page price of every usable product capture, by the JSON-LD overlay rule."""
     caps = C.usable_captures(shop.captures()).select("capture_id", "url", "fetched_at", "store_region", "html")
     parsed = extract_elements(caps)
@@ -657,14 +657,17 @@ def _capture_prices(shop: Shop) -> DataFrame:
     return priced.filter(F.col("price").isNotNull()).dropDuplicates(["capture_id"])
 
 
-def price_history(spark, folder):
-    shop = _shop(spark, folder)
-    prices = _capture_prices(shop)
+def price_changes_in(prices: DataFrame) -> DataFrame:
+    """The first price of each url and every later one that differs from the one before, in order of fetching."""
     hour = F.floor(F.unix_micros("fetched_at") / F.lit(3_600_000_000)).cast("long")
     out = O.value_changes(prices, "url", ["fetched_at", "capture_id"], "price", hour)
     return out.select("url", "capture_id", "fetched_at", "price", "previous_price")
 
 
+def price_history(spark, folder):
+    return price_changes_in(capture_prices(_shop(spark, folder)))
+
+
 def approx_price_quantiles(spark, folder):
     r = _shop(spark, folder).records().filter(F.col("price").isNotNull())
     q = F.percentile_approx("price", [0.5, 0.9], 10000)
@@ -762,7 +765,7 @@ def region_price_spread(spark, folder):
     is no spread. Rows with two or more regions (a null region counts as one)
     and differing prices.
     """
-    prices = _capture_prices(_shop(spark, folder)).withColumn("day", F.to_date("fetched_at"))
+    prices = capture_prices(_shop(spark, folder)).withColumn("day", F.to_date("fetched_at"))
     last = F.max_by("price", F.struct("fetched_at", "capture_id")).alias("price")
     per = prices.groupBy("url", "day", "store_region").agg(last).groupBy("url", "day").agg(
         F.count("*").alias("regions"),

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark import schema as S
 from shelfspark.functions.text import clean_text
 from shelfspark.operators import catalog as K
+from shelfspark.operators import name_sizes
 from shelfspark.plans.history import capture_records
-from shelfspark.plans.jobs import COMPLETENESS_FIELDS, is_filled
+from shelfspark.plans.jobs import COMPLETENESS_FIELDS, capture_prices, field_completeness_of, is_filled, price_changes_in
 from shelfspark.plans.ordering import with_sum_before
 from shelfspark.plans.shop import Shop
-from shelfspark.session import work_path
+from shelfspark.session import materialize, work_path
 from shelfspark.sources.postgres import write_load
 from shelfspark.sources.tables import add_columns, create_table, read_table
 
@@ -156,3 +157,52 @@ def postgres_load(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop.from_folder(spark, folder)
     new = K.new_products(shop.listings(), shop.stored())
     return write_load(K.enrich_listing(new, shop.records(new)), work_path(spark, "postgres-load")).lines
+
+
+def complete_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Product records with missing dimensions, volumes and weights read from the names, saved as a new snapshot."""
+    records = materialize(Shop.from_folder(spark, folder).records(), "records")
+    out = work_path(spark, "completed-catalog")
+    name_sizes.complete_from_names(records).write.parquet(out)
+    completed = spark.read.parquet(out)
+    before = {r.field: r.filled for r in field_completeness_of(records).collect()}
+    for r in field_completeness_of(completed).collect():
+        log.info("%s: filled in %d records, before in %d", r.field, r.filled, before[r.field])
+    return completed
+
+
+def pack_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much cheaper per kilogram or cubic metre the larger packs of a product are."""
+    return name_sizes.pack_savings(materialize(Shop.from_folder(spark, folder).records().select("url", "brand", "name", "price"), "named-prices"))
+
+
+def recrawl_plan_of(prices: DataFrame, now: Column) -> DataFrame:
+    """The chance that each url's price has changed since it was last read.
+
+    `prices` has url, capture_id, fetched_at and price, without copies; `now` is
+    the time to plan for. Each url's rate of changes is drawn towards the
+    shop's mean, the more so the shorter it was watched.
+    """
+    changes = price_changes_in(prices).groupBy("url").agg((F.count("*") - 1).alias("changes"))
+    watched = prices.groupBy("url").agg(F.count("*").alias("captures"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last_priced_at"))
+    urls = materialize(watched.join(changes, "url").withColumn("span", _days("first", "last_priced_at")), "watched-urls")
+    between = F.try_divide(F.sum(F.col("span").cast("decimal(30,9)")), F.sum("changes")).cast("double")
+    mean = urls.agg(between).scalar()
+    rate = F.when(mean.isNull(), 0.0).otherwise(F.try_divide(F.col("changes") + 1.0, F.col("span") + mean))
+    rated = urls.withColumn("change_rate", rate).withColumn("age", _days("last_priced_at", now))
+    return rated.select("url", "captures", "changes", "last_priced_at", "change_rate", (-F.expm1(-F.col("change_rate") * F.col("age"))).alias("p_changed"))
+
+
+def _days(start, end) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(86_400_000_000)
+
+
+def recrawl_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Known product pages with the chance that their price is out of date, written as a fetch list with the likeliest first."""
+    shop = Shop.from_folder(spark, folder)
+    prices = materialize(capture_prices(shop).select("url", "capture_id", "fetched_at", "price"), "capture-prices")
+    plan = materialize(recrawl_plan_of(prices, shop.captures().agg(F.max("fetched_at")).scalar()), "recrawl-plan")
+    out = work_path(spark, "fetch-list")
+    plan.orderBy(F.col("p_changed").desc_nulls_last(), "url").select("url").write.text(out)
+    log.info("urls to fetch are listed in %s", out)
+    return plan

@@ -99,3 +99,42 @@ def test_index_of_the_shop(spark, data_dir):
     expected = plain_index([tuple(r) for r in records.collect()])
     assert [f[:3] for f in found] == [e[:3] for e in expected]
     assert [f[3] for f in found] == pytest.approx([e[3] for e in expected])
+
+
+def plain_range(captures):
+    pages, shown_on = {}, {}
+    for page, i, at, shown in sorted(set((p, i, t, tuple(s)) for p, i, t, s in captures), key=lambda c: (c[2], c[1])):
+        pages.setdefault(page, []).append((at, shown))
+    for page, seen in pages.items():
+        for n, (at, shown) in enumerate(seen):
+            for url in shown:
+                shown_on.setdefault(url, {}).setdefault(page, []).append(n)
+    out = []
+    for url, places in shown_on.items():
+        times = [pages[p][n][0] for p, ns in places.items() for n in ns]
+        now = sum(ns[-1] == len(pages[p]) - 1 for p, ns in places.items())
+        gone = None if now else max(pages[p][ns[-1] + 1][0] for p, ns in places.items())
+        out.append((url, min(times), max(times), now, gone))
+    return sorted(out)
+
+
+def test_range_of_a_made_up_shop(spark):
+    """Products that move, come back and vanish, captures at equal times, copies, and pages that list nothing."""
+    rng, rows = random.Random(7), []
+    for i in range(200):
+        page = f"page{i % 4}"
+        shown = [] if page == "page3" or i % 13 == 0 else [f"p{n}" for n in range(12) if rng.random() < (0.05 if i > 100 and n < 6 else 0.3)]
+        rows += [(page, i, START + timedelta(hours=rng.randrange(150)), shown)] * (1 + (i % 9 == 0))
+    frame = spark.createDataFrame(rows, "page string, capture_id long, fetched_at timestamp, shown array<string>")
+    found = sorted(map(tuple, H.range_history_of(frame).collect()))
+    assert found == plain_range(rows)
+    assert {f[4] is None for f in found} == {True, False}
+
+
+def test_range_of_the_shop(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    rows = [tuple(r) for r in H.shown_products(Shop.from_folder(spark, folder)).collect()]
+    found = sorted(map(tuple, H.range_history(spark, folder).collect()))
+    assert found == plain_range(rows)
+    now = {r.url for r in jobs.listing_cards(spark, folder).collect()} | {r.url for r in jobs.listing_link_fallback(spark, folder).collect()}
+    assert {f[0] for f in found if f[3]} == now
