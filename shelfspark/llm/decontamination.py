@@ -3,8 +3,9 @@
 Texts are compared as words: A-Z lower-cased, letters, digits and everything
 outside ASCII kept, all else a gap. A benchmark item's phrases are its runs of
 ten words; an item of fewer words is one phrase. Each task cuts its documents
-into shards, builds an FM-index of each shard, looks up every phrase in it and
-merges the words covered by occurrences into spans.
+into shards, builds an FM-index of each shard, looks up every phrase in it whose
+pairs of neighbouring words all occur there, and merges the words covered by
+occurrences into spans.
 
 Only runs of benchmark vocabulary long enough to hold a phrase enter an index,
 which leaves out no occurrence and keeps the index small.
@@ -17,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,25 +33,66 @@ WINDOW = 10
 # Words of benchmark text that tasks hold at a time. A larger benchmark is
 # searched block by block.
 BLOCK_WORDS = 1_000_000
+# Bits of the hash that tells which pairs of words a shard has.
+PAIR_BITS = 23
 FOUND = "struct<n_words: bigint, spans: array<struct<start: bigint, end: bigint>>, items: array<string>>"
 
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 
 
+class PhraseTable(NamedTuple):
+    """Distinct phrases of one length in sorted order, and the items that each is from."""
+
+    phrases: np.ndarray  # a row of word ids each
+    ends: np.ndarray  # where the items of each phrase end in `items`
+    items: np.ndarray
+
+    @classmethod
+    def of(cls, phrases: np.ndarray, items: np.ndarray) -> PhraseTable:
+        distinct, which = np.unique(phrases, axis=0, return_inverse=True)
+        which, items = np.unique(np.stack((which.ravel(), items)), axis=1)
+        return cls(distinct, np.cumsum(np.bincount(which, minlength=len(distinct))), items.astype(np.int32))
+
+    def items_of(self, phrase: int) -> list[int]:
+        return self.items[self.ends[phrase - 1] if phrase else 0 : self.ends[phrase]].tolist()
+
+    def possible(self, pairs: np.ndarray) -> np.ndarray:
+        """Numbers of the phrases whose neighbouring words all occur as neighbours, by `pairs` (see _pairs_in)."""
+        left = np.arange(len(self.phrases))
+        for j in range(self.phrases.shape[1] - 1):
+            left = left[pairs[_pair(self.phrases[left, j], self.phrases[left, j + 1])]]
+        return left
+
+
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hash of two neighbouring words, given by their ids."""
+    both = first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
+    return (both * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PAIR_BITS)
+
+
+def _pairs_in(ids: np.ndarray) -> np.ndarray:
+    """For each hash of two words, whether it can occur in a sequence of ids."""
+    seen = np.zeros(1 << PAIR_BITS, bool)
+    seen[_pair(ids[:-1], ids[1:])] = True
+    return seen
+
+
 class Phrases:
     """The phrases of a block of benchmark items, as ids of their words."""
 
     def __init__(self, items: list[tuple[str, list[bytes]]], window: int = WINDOW):
         self.ids: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = defaultdict(set)
-        for item, said in items:
-            ids = [self.ids.setdefault(w, len(self.ids) + 1) for w in said]
-            for i in range(max(1, len(ids) - window + 1) if ids else 0):
-                owners[tuple(ids[i : i + window])].add(item)
-        self.by_length: dict[int, tuple[np.ndarray, list[set[str]]]] = {}
-        for n in {len(p) for p in owners}:
-            own = [p for p in owners if len(p) == n]
-            self.by_length[n] = np.array(own, np.int64), [owners[p] for p in own]
+        self.names = [item for item, _ in items]
+        found: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
+        for i, (_, said) in enumerate(items):
+            if said:
+                ids = np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in said], np.int32)
+                n = min(window, len(ids))
+                found[n].append((i, np.lib.stride_tricks.sliding_window_view(ids, n)))
+        self.by_length = {
+            n: PhraseTable.of(np.concatenate([p for _, p in rows]), np.repeat([i for i, _ in rows], [len(p) for _, p in rows]))
+            for n, rows in found.items()
+        }
 
     def find(self, texts: list[bytes | None]) -> list[dict]:
         """Word count, hit spans (in words, end exclusive) and items found, for each text of a shard."""
@@ -65,14 +108,16 @@ class Phrases:
             return out
         index = FMIndex(ids[where], len(self.ids))
         edge, items = np.zeros(len(ids) + 1, np.int64), defaultdict(set)
-        for n, (phrases, owners) in self.by_length.items():
-            phrase, at = index.search(phrases)
-            at = where[at]
+        pairs = _pairs_in(ids[where])
+        for n, table in self.by_length.items():
+            possible = table.possible(pairs)
+            phrase, at = index.search(table.phrases[possible])
+            phrase, at = possible[phrase], where[at]
             np.add.at(edge, at, 1)
             np.add.at(edge, at + n, -1)
             text = np.searchsorted(ends, at, side="right")
             for t, p in np.unique(np.stack((text, phrase), axis=1), axis=0).tolist():
-                items[t] |= owners[p]
+                items[t].update(self.names[i] for i in table.items_of(p))
         hit = np.diff(np.concatenate(([0], np.cumsum(edge) > 0)).astype(np.int8))
         first, last = np.flatnonzero(hit == 1), np.flatnonzero(hit == -1)
         for t, a, b in zip(np.searchsorted(ends, first, side="right").tolist(), first.tolist(), last.tolist(), strict=True):
