@@ -16,7 +16,7 @@ from shelfspark.operators import jsonld as J
 from shelfspark.operators.extract import extract_elements
 from shelfspark.operators.fields import product_price
 from shelfspark.plans.ordering import value_changes
-from shelfspark.streaming.batches import BatchFolders
+from shelfspark.streaming.batches import BatchFolders, spread
 
 NEW_URLS = "url string, first_capture_id long, first_fetched_at timestamp"
 
@@ -31,7 +31,7 @@ def stream_new_urls(captures: DataFrame, target: str, checkpoint: str):
     announced = BatchFolders(captures.sparkSession, target, f"{target.rstrip('/')}-merged", NEW_URLS)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        caps = batch.filter(is_product_url(F.col("url"))).select("capture_id", "url", "fetched_at", "html", "http_status")
+        caps = spread(batch).filter(is_product_url(F.col("url"))).select("capture_id", "url", "fetched_at", "html", "http_status")
         usable = C.flag_captures(caps).filter("usable")
         first = usable.groupBy("url").agg(
             F.min(F.struct("capture_id", "fetched_at")).alias("f")
@@ -101,7 +101,7 @@ def capture_prices(captures: DataFrame) -> DataFrame:
     """Price of each usable product capture (JSON-LD overlay rule); nulls dropped."""
     caps = captures.filter(is_product_url(F.col("url"))).select("capture_id", "url", "html", "http_status")
     usable = C.flag_captures(caps).filter("usable").select("capture_id", "url", "html")
-    parsed = extract_elements(usable)
+    parsed = extract_elements(usable, only=("jsonld", "price_text"))
     jl = J.overlay_values(J.page_products(F.col("slots.jsonld")))
     priced = parsed.select("capture_id", "url", F.coalesce(jl["price"], product_price(F.col("slots"))).alias("price"))
     return priced.filter(F.col("price").isNotNull())
@@ -132,18 +132,21 @@ def stream_price_changes(captures: DataFrame, target: str, checkpoint: str):
     seen, last = (BatchFolders(spark, f"{target}-{name}", f"{target}-{name}-merged", PRICES) for name in ("prices", "last"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        seen.write(capture_prices(batch).select("url", "capture_id", "price").dropDuplicates(["capture_id"]), batch_id)
+        seen.write(capture_prices(spread(batch)).select("url", "capture_id", "price").dropDuplicates(["capture_id"]), batch_id)
         prices = seen.read(batch_id, batch_id + 1)
         known = last.read(0, batch_id).join(prices.select("url").distinct(), "url", "left_semi")
-        known = known.groupBy("url").agg(F.max(F.struct("capture_id", "price")).alias("l")).select("url", "l.*")
+        known = known.groupBy("url").agg(F.max(F.struct("capture_id", "price")).alias("l")).select("url", "l.*").persist()
         placed = prices.join(known.select("url", F.col("capture_id").alias("last_id")), "url", "left")
         is_late = F.coalesce(F.col("capture_id") <= F.col("last_id"), F.lit(False))
         fresh = placed.filter(~is_late).drop("last_id")
-        late = placed.filter(is_late).join(seen.read(0, batch_id).select("capture_id"), "capture_id", "left_anti")
+        late = placed.filter(is_late)
+        if not late.isEmpty():  # all earlier captures are read only if there is something to look up
+            late = late.join(seen.read(0, batch_id).select("capture_id"), "capture_id", "left_anti")
         late.select("url", "capture_id", "price", "last_id").write.mode("overwrite").parquet(f"{target}-late/batch_id={batch_id}")
         changes_since(fresh, known).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
         latest = fresh.groupBy("url").agg(F.max(F.struct("capture_id", "price")).alias("l"))
         last.write(latest.select("url", "l.*"), batch_id)
+        known.unpersist()
 
     return (
         captures.writeStream.foreachBatch(per_batch)
