@@ -612,7 +612,7 @@ def brand_summary(spark, folder):
 def sku_mismatch(spark, folder):
     shop = _shop(spark, folder)
     listings = shop.listings().select("url", F.col("sku").alias("listing_sku"))
-    recs = shop.records(listings).select("url", F.col("sku").alias("page_sku"))
+    recs = shop.records(listings, only=("sku_text", "sku_meta", "jsonld")).select("url", F.col("sku").alias("page_sku"))
     j = listings.join(recs, "url")
     def norm(c):
         return F.lower(strip_ws(F.col(c)))
@@ -646,7 +646,7 @@ def late_captures(spark, folder):
 def capture_prices(shop: Shop) -> DataFrame:
     """Page price of every usable product capture, by the JSON-LD overlay rule."""
     caps = C.usable_captures(shop.captures()).select("capture_id", "url", "fetched_at", "store_region", "html")
-    parsed = extract_elements(caps)
+    parsed = extract_elements(caps, only=("jsonld", "price_text"))
     jl = J.overlay_values(J.page_products(F.col("slots.jsonld")))
     from shelfspark.operators.fields import product_price as page_price
 

@@ -94,10 +94,10 @@ class Shop:
         """Urls with at least one usable capture."""
         return self.flags().filter("usable").select("url").distinct()
 
-    def product_pages(self, urls: DataFrame | None = None) -> DataFrame:
-        """Parsed latest pages of product urls (optionally only `urls`)."""
+    def product_pages(self, urls: DataFrame | None = None, only: tuple[str, ...] | None = None) -> DataFrame:
+        """Parsed latest pages of product urls (optionally only `urls`, and only the slots in `only`)."""
         pages = self.latest(products_only=True, urls=urls)
-        return extract_elements(pages.select("url", "capture_id", "fetched_at", "store_region", "html"))
+        return extract_elements(pages.select("url", "capture_id", "fetched_at", "store_region", "html"), only=only)
 
     def all_pages(self) -> DataFrame:
         """Parsed latest pages of every url (materialised: several readers)."""
@@ -178,5 +178,8 @@ class Shop:
         )
 
     # -- products -------------------------------------------------------
-    def records(self, urls: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
-        return product_records(self.product_pages(urls), self.supplier, self.region, keep)
+    def records(
+        self, urls: DataFrame | None = None, keep: tuple[str, ...] = (), only: tuple[str, ...] | None = None
+    ) -> DataFrame:
+        """Product records; with `only`, the fields that come from other slots of the page are not to be used."""
+        return product_records(self.product_pages(urls, only), self.supplier, self.region, keep)

@@ -140,11 +140,11 @@ def test_listing_price_drift_brute_force(spark, data_dir):
 
 
 def test_region_price_spread_brute_force(spark, data_dir):
-    from shelfspark.plans.jobs import _capture_prices
+    from shelfspark.plans.jobs import capture_prices
     from shelfspark.plans.shop import Shop
 
     sf = f"{data_dir}/sf0.01"
-    rows = _capture_prices(Shop.from_folder(spark, sf)).collect()
+    rows = capture_prices(Shop.from_folder(spark, sf)).collect()
     last = {}  # price of the last capture per url, day and region
     for r in sorted(rows, key=lambda r: (r.fetched_at, r.capture_id)):
         last.setdefault((r.url, r.fetched_at.date()), {})[r.store_region] = r.price
