@@ -30,7 +30,8 @@ def unit_prices(spark: SparkSession, folder: str) -> DataFrame:
     prices are put in one order, which is cut into ranges, so a type with very
     many products stays spread out.
     """
-    records = Shop.from_folder(spark, folder).records().filter("price > 0")
+    read = ("heading", "og_title", "price_text", "jsonld", "spec_rows")
+    records = Shop.from_folder(spark, folder).records(only=read).filter("price > 0")
     pieces = F.when(F.col("pieces_in_pack").rlike("^[0-9]+$"), F.col("pieces_in_pack").cast("double"))
     amounts = F.array(*[
         F.struct(F.lit(unit).alias("unit"), amount.alias("amount"))
