@@ -16,6 +16,12 @@ from shelfspark.operators import jsonld as J
 from shelfspark.operators import specs as SP
 from shelfspark.schema import CATALOG_COLUMNS
 
+# Slots of a page that product records come from; the others serve the crawl.
+RECORD_SLOTS = (
+    "heading", "og_title", "sku_text", "sku_meta", "brand_alt", "price_text", "jsonld", "images", "spec_rows",
+    "quantity", "descriptions", "bullets",
+)
+
 
 def page_details(pages: DataFrame) -> DataFrame:
     """Intermediate per-page columns shared by the record and its reports.

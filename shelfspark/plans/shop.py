@@ -22,7 +22,7 @@ from shelfspark.operators import graph as G
 from shelfspark.operators import links as L
 from shelfspark.operators.extract import extract_elements
 from shelfspark.operators.fields import DEFAULT_REGION, DEFAULT_SUPPLIER
-from shelfspark.plans.records import product_records
+from shelfspark.plans.records import RECORD_SLOTS, product_records
 from shelfspark.session import INPUT_PARTITIONS, configure, materialize
 from shelfspark.sources import captures as src
 from shelfspark.sources.tables import read_products
@@ -94,8 +94,8 @@ class Shop:
         """Urls with at least one usable capture."""
         return self.flags().filter("usable").select("url").distinct()
 
-    def product_pages(self, urls: DataFrame | None = None, only: tuple[str, ...] | None = None) -> DataFrame:
-        """Parsed latest pages of product urls (optionally only `urls`, and only the slots in `only`)."""
+    def product_pages(self, urls: DataFrame | None = None, only: tuple[str, ...] = RECORD_SLOTS) -> DataFrame:
+        """Parsed latest pages of product urls (optionally only `urls`), with the slots in `only`."""
         pages = self.latest(products_only=True, urls=urls)
         return extract_elements(pages.select("url", "capture_id", "fetched_at", "store_region", "html"), only=only)
 
