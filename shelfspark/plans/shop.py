@@ -179,7 +179,7 @@ class Shop:
 
     # -- products -------------------------------------------------------
     def records(
-        self, urls: DataFrame | None = None, keep: tuple[str, ...] = (), only: tuple[str, ...] | None = None
+        self, urls: DataFrame | None = None, keep: tuple[str, ...] = (), only: tuple[str, ...] = RECORD_SLOTS
     ) -> DataFrame:
         """Product records; with `only`, the fields that come from other slots of the page are not to be used."""
         return product_records(self.product_pages(urls, only), self.supplier, self.region, keep)
