@@ -78,7 +78,7 @@ def extract_elements_job(spark, folder):
 # -- links and listings ----------------------------------------------------
 
 def resolve_links(spark, folder):
-    return L.resolve_links(_shop(spark, folder).all_pages())
+    return L.resolve_links(_shop(spark, folder).all_pages(only=("links",)))
 
 
 def category_links(spark, folder):
@@ -192,7 +192,7 @@ def orphan_product_pages(spark, folder):
 
 def broken_links(spark, folder):
     shop = _shop(spark, folder)
-    links = L.resolve_links(shop.all_pages())
+    links = L.resolve_links(shop.all_pages(only=("links",)))
     origin = r"^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)"
     same = (F.lower(F.regexp_extract("src", origin, 1)) == F.lower(F.regexp_extract("dst", origin, 1))) & (
         F.lower(F.regexp_extract("src", origin, 2)) == F.lower(F.regexp_extract("dst", origin, 2))

@@ -99,12 +99,12 @@ class Shop:
         pages = self.latest(products_only=True, urls=urls)
         return extract_elements(pages.select("url", "capture_id", "fetched_at", "store_region", "html"), only=only)
 
-    def all_pages(self) -> DataFrame:
-        """Parsed latest pages of every url (materialised: several readers)."""
+    def all_pages(self, only: tuple[str, ...] | None = None) -> DataFrame:
+        """Parsed latest pages of every url, with all slots or those in `only` (materialised: several readers)."""
         return self._once(
-            "all_pages",
+            ("all_pages", only),
             lambda: materialize(
-                extract_elements(self.latest().select("url", "capture_id", "store_region", "html")),
+                extract_elements(self.latest().select("url", "capture_id", "store_region", "html"), only=only),
                 "pages",
             ),
         )
