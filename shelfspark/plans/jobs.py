@@ -32,6 +32,9 @@ from shelfspark.sources.captures import check_files
 
 log = logging.getLogger("shelfspark")
 
+# Slots of a page that a product's SKU comes from.
+SKU_SLOTS = ("sku_text", "sku_meta", "jsonld")
+
 
 def _shop(spark: SparkSession, folder: str) -> Shop:
     return Shop.from_folder(spark, folder)
@@ -529,7 +532,7 @@ def field_completeness(spark, folder):
 
 
 def duplicate_skus(spark, folder):
-    r = _shop(spark, folder).records().filter(F.col("sku").isNotNull()).select("sku", "url").distinct()
+    r = _shop(spark, folder).records(only=SKU_SLOTS).filter(F.col("sku").isNotNull()).select("sku", "url").distinct()
     return (
         r.groupBy("sku")
         .agg(F.sort_array(F.collect_list("url")).alias("urls"), F.count("*").alias("n"))
@@ -612,7 +615,7 @@ def brand_summary(spark, folder):
 def sku_mismatch(spark, folder):
     shop = _shop(spark, folder)
     listings = shop.listings().select("url", F.col("sku").alias("listing_sku"))
-    recs = shop.records(listings, only=("sku_text", "sku_meta", "jsonld")).select("url", F.col("sku").alias("page_sku"))
+    recs = shop.records(listings, only=SKU_SLOTS).select("url", F.col("sku").alias("page_sku"))
     j = listings.join(recs, "url")
     def norm(c):
         return F.lower(strip_ws(F.col(c)))

@@ -46,7 +46,7 @@ def folder(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", [
-    jobs.resolve_links,
+    jobs.resolve_links, jobs.duplicate_skus,
 ], ids=lambda job: job.__name__)
 def test_parts_of_pages_that_a_job_reads(spark, folder, monkeypatch, job):
     read = []
