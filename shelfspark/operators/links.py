@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from shelfspark.functions.text import clean_text, last_path_segment
 from shelfspark.functions.urls import resolve, url_parts, usable_href
 
+# Slots of a page that its product stubs come from, and all those that a crawl reads.
+STUB_SLOTS = ("cards", "bare_links")
+SITE_SLOTS = ("title", "cat_links", "next_href", *STUB_SLOTS)
+
 
 def resolve_links(pages: DataFrame) -> DataFrame:
     """Every anchor target as an absolute url: (src, pos, href, dst).

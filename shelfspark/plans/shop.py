@@ -110,14 +110,14 @@ class Shop:
         )
 
     def site_pages(self) -> DataFrame:
-        """Parsed latest pages of every url that a crawl can visit (materialised).
+        """Parsed latest pages of every url that a crawl can visit, with the slots a crawl reads (materialised).
 
         Category links never lead to product paths, so most product pages
         need no parsing here. Seeds and next-page links may name any url:
         pages on product paths that they reach are added until no more turn up.
         """
         def parse(pages: DataFrame) -> DataFrame:
-            return materialize(extract_elements(pages.select("url", "capture_id", "html")), "site-pages")
+            return materialize(extract_elements(pages.select("url", "capture_id", "html"), only=L.SITE_SLOTS), "site-pages")
 
         def build():
             pages = new = parse(self.latest().filter(~is_product_url(F.col("url"))))

@@ -6,7 +6,7 @@ import pytest
 
 from shelfspark import schema as S
 from shelfspark.operators.extract import extract_elements
-from shelfspark.plans import jobs, shop
+from shelfspark.plans import jobs, shop, upkeep
 
 HOST = "https://shop.example"
 HEAD = '<title>Shop</title><a href="/">Home</a><div class="category-nav"><a href="/c/cat2">More</a></div>'
@@ -46,7 +46,7 @@ def folder(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", [
-    jobs.resolve_links, jobs.duplicate_skus,
+    jobs.build_catalog, upkeep.postgres_load, jobs.resolve_links, jobs.duplicate_skus,
 ], ids=lambda job: job.__name__)
 def test_parts_of_pages_that_a_job_reads(spark, folder, monkeypatch, job):
     read = []
