@@ -24,7 +24,7 @@ from shelfspark.operators import links as L
 from shelfspark.operators import specs as SP
 from shelfspark.operators.extract import extract_elements
 from shelfspark.plans import ordering as O
-from shelfspark.plans.records import page_details
+from shelfspark.plans.records import RECORD_SLOTS, page_details
 from shelfspark.plans.records import product_records as records_of
 from shelfspark.plans.shop import Shop
 from shelfspark.session import materialize, work_path
@@ -225,8 +225,8 @@ def department_product_counts(spark, folder):
 
 # -- product fields --------------------------------------------------------
 
-def _details(spark, folder) -> DataFrame:
-    return page_details(_shop(spark, folder).product_pages())
+def _details(spark, folder, only: tuple[str, ...] = RECORD_SLOTS) -> DataFrame:
+    return page_details(_shop(spark, folder).product_pages(only=only))
 
 
 def product_name(spark, folder):
@@ -348,7 +348,7 @@ def estimate_bulk_volume(spark, folder):
 
 
 def calculate_volume(spark, folder):
-    d = _details(spark, folder)
+    d = _details(spark, folder, only=("heading", "og_title", "spec_rows"))
     est = SP.bulk_estimate(F.col("name"), F.col("specs"), F.col("attrs.volume_m3"))
     calc = SP.calculated_volume(F.col("dims.length_m"), F.col("dims.width_m"), F.col("dims.thickness_m"))
     return (
