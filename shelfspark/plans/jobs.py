@@ -579,7 +579,8 @@ def jsonld_shape_census(spark, folder):
 def completeness_by_category(spark, folder):
     shop = _shop(spark, folder)
     listings = shop.listings()
-    recs = shop.records(listings).withColumn("_has", F.lit(1))
+    read = ("heading", "og_title", "brand_alt", "price_text", "jsonld", "spec_rows")
+    recs = shop.records(listings, only=read).withColumn("_has", F.lit(1))
     j = listings.select("url", "head_url").join(recs, "url", "left")
     dims = F.col("length_m").isNotNull() & F.col("width_m").isNotNull() & F.col("thickness_m").isNotNull()
     return j.groupBy("head_url").agg(
