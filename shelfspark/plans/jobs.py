@@ -85,7 +85,7 @@ def resolve_links(spark, folder):
 
 
 def category_links(spark, folder):
-    return L.category_links(_shop(spark, folder).all_pages())
+    return L.category_links(_shop(spark, folder).all_pages(only=("cat_links",)))
 
 
 def listing_cards(spark, folder):
@@ -97,7 +97,7 @@ def listing_link_fallback(spark, folder):
 
 
 def classify_pages(spark, folder):
-    return L.classify_pages(_shop(spark, folder).all_pages())
+    return L.classify_pages(_shop(spark, folder).all_pages(only=L.SITE_SLOTS))
 
 
 def category_walk(spark, folder):
