@@ -262,7 +262,7 @@ def product_defaults(spark, folder, supplier=None, region=None):
 
 
 def jsonld_products(spark, folder):
-    return J.jsonld_products(_shop(spark, folder).product_pages())
+    return J.jsonld_products(_shop(spark, folder).product_pages(only=("jsonld",)))
 
 
 def jsonld_overlay(spark, folder):
