@@ -7,15 +7,19 @@ rows (same capture_id) count once everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import is_blank
 from shelfspark.functions.urls import is_product_url
-from shelfspark.operators.extract import page_title, title_blocked
+from shelfspark.operators.extract import blocked_by_source, blocked_by_title, extract_elements, page_title
 from shelfspark.session import materialize
 
 
+def _bad_status() -> Column:
+    return F.col("http_status").isNotNull() & (F.col("http_status") != 200)
+
+
 def flag_captures(captures: DataFrame) -> DataFrame:
     """Add title, blocked, usable and the reject reason to each capture row.
 
@@ -24,13 +28,11 @@ def flag_captures(captures: DataFrame) -> DataFrame:
     """
     title = page_title(F.col("html"))
     flagged = captures.withColumn("title", title).withColumn(
-        "blocked", title_blocked(F.col("title"), F.col("html"))
+        "blocked", blocked_by_title(F.col("title")) | blocked_by_source(F.col("html"))
     )
-    empty = is_blank(F.col("html"))
-    bad_status = F.col("http_status").isNotNull() & (F.col("http_status") != 200)
     reason = (
-        F.when(empty, F.lit("empty"))
-        .when(bad_status, F.lit("status"))
+        F.when(is_blank(F.col("html")), F.lit("empty"))
+        .when(_bad_status(), F.lit("status"))
         .when(F.col("blocked"), F.lit("blocked"))
     )
     return flagged.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
@@ -132,3 +134,17 @@ def usable_captures(captures: DataFrame, products_only: bool = True) -> DataFram
     if products_only:
         rows = rows.filter(is_product_url(F.col("url")))
     return flag_captures(rows).filter("usable").drop("title", "blocked", "reason", "usable")
+
+
+def parsed_captures(captures: DataFrame, only: tuple[str, ...], products_only: bool = True) -> DataFrame:
+    """Every usable capture (of product urls by default), parsed, with the slots in `only`; copies stay.
+
+    The title that tells blocked pages is read together with the slots, so
+    each page goes through Python once.
+    """
+    rows = captures
+    if products_only:
+        rows = rows.filter(is_product_url(F.col("url")))
+    rows = rows.filter(~is_blank(F.col("html")) & ~_bad_status() & ~blocked_by_source(F.col("html")))
+    parsed = extract_elements(rows.select("capture_id", "url", "fetched_at", "store_region", "html"), only=("title", *only))
+    return parsed.filter(~blocked_by_title(F.col("slots.title")))

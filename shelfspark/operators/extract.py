@@ -117,9 +117,13 @@ def page_title(html: pa.Array) -> pa.Array:
     return pa.array([first_title(h.as_py()) for h in html], type=pa.string())
 
 
-def title_blocked(title: Column, html: Column) -> Column:
-    """Anti-bot or gateway error page, judged from its title and source."""
+def blocked_by_title(title: Column) -> Column:
+    """Anti-bot or gateway error page, judged from its title."""
     t = collapse_ws(title)
     by_title = t.contains("Access Denied") | t.rlike(r"(?<![\p{L}\p{N}])(403|504)(?![\p{L}\p{N}])")
-    by_body = F.lower(html).contains("the request could not be satisfied")
-    return F.coalesce(by_title, F.lit(False)) | F.coalesce(by_body, F.lit(False))
+    return F.coalesce(by_title, F.lit(False))
+
+
+def blocked_by_source(html: Column) -> Column:
+    """Gateway error page, judged from its source."""
+    return F.coalesce(F.lower(html).contains("the request could not be satisfied"), F.lit(False))

@@ -15,7 +15,7 @@ from shelfspark.operators import captures as C
 from shelfspark.operators.extract import extract_elements
 from shelfspark.operators.links import with_stubs
 from shelfspark.plans.ordering import value_changes, with_positions
-from shelfspark.plans.records import product_records
+from shelfspark.plans.records import RECORD_SLOTS, product_records
 from shelfspark.plans.shop import Shop
 from shelfspark.session import materialize
 
@@ -25,10 +25,12 @@ RUN_CAPTURES = 100_000
 COMPARED = sorted(c for c in S.CATALOG_COLUMNS if c not in ("url", "region"))
 
 
-def capture_records(shop: Shop) -> DataFrame:
-    """The record of every usable capture of a product page, with capture_id and fetched_at; copies stay."""
-    captures = C.usable_captures(shop.captures()).select("capture_id", "url", "fetched_at", "store_region", "html")
-    return product_records(extract_elements(captures), shop.supplier, shop.region, keep=("capture_id", "fetched_at"))
+def capture_records(shop: Shop, only: tuple[str, ...] = RECORD_SLOTS) -> DataFrame:
+    """The record of every usable capture of a product page, with capture_id and fetched_at; copies stay.
+
+    With `only`, the fields that come from other slots of the page are not to be used.
+    """
+    return product_records(C.parsed_captures(shop.captures(), only), shop.supplier, shop.region, keep=("capture_id", "fetched_at"))
 
 
 def versions_of(records: DataFrame, run: int = RUN_CAPTURES) -> DataFrame:
@@ -95,7 +97,7 @@ def price_index_of(prices: DataFrame) -> DataFrame:
 
 def price_index(spark: SparkSession, folder: str) -> DataFrame:
     """How the prices of each product type develop, each product compared with itself only."""
-    records = capture_records(Shop.from_folder(spark, folder))
+    records = capture_records(Shop.from_folder(spark, folder), only=("price_text", "jsonld", "spec_rows"))
     return price_index_of(materialize(records.select("url", "product_type", "capture_id", "fetched_at", "price"), "capture-prices"))
 
 

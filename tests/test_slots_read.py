@@ -5,8 +5,9 @@ from datetime import datetime
 import pytest
 
 from shelfspark import schema as S
+from shelfspark.operators import captures
 from shelfspark.operators.extract import extract_elements
-from shelfspark.plans import jobs, shop, upkeep
+from shelfspark.plans import history, jobs, shop, upkeep
 
 HOST = "https://shop.example"
 HEAD = '<title>Shop</title><a href="/">Home</a><div class="category-nav"><a href="/c/cat2">More</a></div>'
@@ -47,7 +48,7 @@ def folder(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     jobs.build_catalog, upkeep.postgres_load, jobs.resolve_links, jobs.duplicate_skus, jobs.calculate_volume,
-    jobs.completeness_by_category, jobs.category_links, jobs.jsonld_products, jobs.classify_pages,
+    jobs.completeness_by_category, jobs.category_links, jobs.jsonld_products, history.price_index, jobs.classify_pages,
 ], ids=lambda job: job.__name__)
 def test_parts_of_pages_that_a_job_reads(spark, folder, monkeypatch, job):
     read = []
@@ -59,10 +60,10 @@ def test_parts_of_pages_that_a_job_reads(spark, folder, monkeypatch, job):
     def rows():
         return sorted(job(spark, folder).collect(), key=str)
 
-    for module in (shop,):
+    for module in (shop, captures):
         monkeypatch.setattr(module, "extract_elements", spy)
     found = rows()
     assert found and read and None not in read
-    for module in (shop,):
+    for module in (shop, captures):
         monkeypatch.setattr(module, "extract_elements", lambda pages, only=None: extract_elements(pages))
     assert found == rows()
