@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfspark import schema as S
 from shelfspark.operators import captures as C
-from shelfspark.operators.extract import extract_elements
-from shelfspark.operators.links import with_stubs
+from shelfspark.operators.links import STUB_SLOTS, with_stubs
 from shelfspark.plans.ordering import value_changes, with_positions
 from shelfspark.plans.records import RECORD_SLOTS, product_records
 from shelfspark.plans.shop import Shop
@@ -103,8 +102,7 @@ def price_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def shown_products(shop: Shop) -> DataFrame:
     """The product urls that each usable capture of any page lists: page, capture_id, fetched_at and shown."""
-    captures = C.usable_captures(shop.captures(), products_only=False).select("capture_id", "url", "fetched_at", "html")
-    pages = with_stubs(extract_elements(captures))
+    pages = with_stubs(C.parsed_captures(shop.captures(), STUB_SLOTS, products_only=False))
     return pages.select(F.col("url").alias("page"), "capture_id", "fetched_at", F.array_distinct("stubs.url").alias("shown"))
 
 
