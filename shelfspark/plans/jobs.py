@@ -649,8 +649,7 @@ def late_captures(spark, folder):
 
 def capture_prices(shop: Shop) -> DataFrame:
     """Page price of every usable product capture, by the JSON-LD overlay rule."""
-    caps = C.usable_captures(shop.captures()).select("capture_id", "url", "fetched_at", "store_region", "html")
-    parsed = extract_elements(caps, only=("jsonld", "price_text"))
+    parsed = C.parsed_captures(shop.captures(), only=("jsonld", "price_text"))
     jl = J.overlay_values(J.page_products(F.col("slots.jsonld")))
     from shelfspark.operators.fields import product_price as page_price
 

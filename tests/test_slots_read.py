@@ -49,7 +49,7 @@ def folder(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     jobs.build_catalog, upkeep.postgres_load, jobs.resolve_links, jobs.duplicate_skus, jobs.calculate_volume,
     jobs.completeness_by_category, jobs.category_links, jobs.jsonld_products, history.price_index, history.range_history,
-    jobs.classify_pages,
+    jobs.region_price_spread, jobs.classify_pages,
 ], ids=lambda job: job.__name__)
 def test_parts_of_pages_that_a_job_reads(spark, folder, monkeypatch, job):
     read = []
