@@ -89,11 +89,11 @@ def category_links(spark, folder):
 
 
 def listing_cards(spark, folder):
-    return L.listing_cards(_shop(spark, folder).all_pages())
+    return L.listing_cards(_shop(spark, folder).all_pages(only=("cards",)))
 
 
 def listing_link_fallback(spark, folder):
-    return L.listing_link_fallback(_shop(spark, folder).all_pages())
+    return L.listing_link_fallback(_shop(spark, folder).all_pages(only=L.STUB_SLOTS))
 
 
 def classify_pages(spark, folder):
