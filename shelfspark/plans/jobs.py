@@ -266,7 +266,7 @@ def jsonld_products(spark, folder):
 
 
 def jsonld_overlay(spark, folder):
-    d = _details(spark, folder)
+    d = _details(spark, folder, only=("jsonld", "sku_text", "sku_meta", "brand_alt", "price_text"))
     return d.select(
         "url",
         F.coalesce("jl.sku", "page_sku").alias("sku"),
