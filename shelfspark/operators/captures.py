@@ -128,14 +128,6 @@ def latest_captures(captures: DataFrame, flags: DataFrame | None = None) -> Data
     )
 
 
-def usable_captures(captures: DataFrame, products_only: bool = True) -> DataFrame:
-    """Every distinct usable capture (of product urls by default)."""
-    rows = captures
-    if products_only:
-        rows = rows.filter(is_product_url(F.col("url")))
-    return flag_captures(rows).filter("usable").drop("title", "blocked", "reason", "usable")
-
-
 def parsed_captures(captures: DataFrame, only: tuple[str, ...], products_only: bool = True) -> DataFrame:
     """Every usable capture (of product urls by default), parsed, with the slots in `only`; copies stay.
 

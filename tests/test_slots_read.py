@@ -49,7 +49,8 @@ def folder(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     jobs.build_catalog, upkeep.postgres_load, jobs.resolve_links, jobs.duplicate_skus, jobs.calculate_volume,
     jobs.completeness_by_category, jobs.category_links, jobs.jsonld_products, history.price_index, history.range_history,
-    jobs.region_price_spread, jobs.listing_link_fallback, jobs.jsonld_overlay, jobs.classify_pages, jobs.listing_cards,
+    jobs.region_price_spread, jobs.listing_link_fallback, jobs.jsonld_overlay, upkeep.recrawl_plan, jobs.classify_pages,
+    jobs.listing_cards,
 ], ids=lambda job: job.__name__)
 def test_parts_of_pages_that_a_job_reads(spark, folder, monkeypatch, job):
     read = []
